@@ -152,9 +152,12 @@ def _area_terms(cum: DataFrame) -> DataFrame:
 def _areas_from_points(points: DataFrame, group: Sequence[str]) -> DataFrame:
     cum = cumulative_counts(points, group)
     terms = _area_terms(cum)
+    # a sum of fractions can pass 1 by a rounding step; an area never does
+    def unit(c):
+        return F.least(F.lit(1.0), F.greatest(F.lit(0.0), c))
     return terms.groupBy(*[quoted(c) for c in group]).agg(
-        F.when((F.max("all_p") > 0) & (F.max("all_n") > 0), F.sum("__roc")).alias("area_under_roc"),
-        F.when(F.max("all_p") > 0, F.sum("__pr")).alias("area_under_pr"),
+        F.when((F.max("all_p") > 0) & (F.max("all_n") > 0), unit(F.sum("__roc"))).alias("area_under_roc"),
+        F.when(F.max("all_p") > 0, unit(F.sum("__pr"))).alias("area_under_pr"),
     )
 
 

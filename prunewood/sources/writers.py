@@ -100,6 +100,10 @@ def write_report_csv(df: DataFrame, folder: str, kind: str, timestamp: str, repo
         fs.delete(target_path, False)
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move report to {target}")
+    # a local file system keeps a checksum beside each file; the moved one is ours
+    checksum = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{report_name(kind, timestamp, report)}.crc")
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
     fs.delete(staging_path, True)
     return target
 
