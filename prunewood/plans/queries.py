@@ -23,6 +23,7 @@ from prunewood.operators import (
 from prunewood.plans import jobs, rfe, sfs
 from prunewood.session import run_dir, run_timestamp, shared_dir
 from prunewood.sources import load_table, read_feature_parquet, writers
+from prunewood.streaming import score_arriving_snapshots
 
 KEYS = ["epk_id", "report_dt"]
 LABEL = "target"
@@ -178,29 +179,48 @@ def forward_selection_job(spark: SparkSession, base: str) -> DataFrame:
     return run.history
 
 
-def score_snapshots_with_model(spark: SparkSession, base: str) -> DataFrame:
-    """Score the December 2023 clean rows with the latest saved elimination model.
-
-    The latest model saved for this input is used; without one, the elimination job runs
-    first and saves it.
-    """
+def latest_model_path(spark: SparkSession, base: str) -> str:
+    """The latest loadable elimination model saved for this input; runs the job if none."""
     report_folder, model_folder = _rfe_folders(spark, base)
     saved = sorted(n for n in writers.list_names(spark, model_folder) if n.startswith("model-rfe-"))
-    model = None
     for name in reversed(saved):
+        path = f"{model_folder}/{name}"
         try:
-            model = writers.load_model(f"{model_folder}/{name}")
-            break
+            writers.load_model(path)
+            return path
         except Exception:
             continue
-    if model is None:
-        run = jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
-                                     report_folder=report_folder, model_folder=model_folder, k=1)
-        model = writers.load_model(run.paths["model"])
+    run = jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
+                                 report_folder=report_folder, model_folder=model_folder, k=1)
+    return run.paths["model"]
+
+
+def score_snapshots_with_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score the December 2023 clean rows with the latest saved elimination model.
+
+    The latest model saved for this input is used; without one, the elimination job runs
+    first and saves it.
+    """
+    model = writers.load_model(latest_model_path(spark, base))
     latest = clean(spark, base).filter(F.col("report_dt") == F.lit(datetime.date(2023, 12, 31)))
     return jobs.score_with_model(model, latest, KEYS)
 
 
+def stream_score_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Stream every stored snapshot row through the latest saved elimination model.
+
+    The snapshot files are read as a file stream and scored until none is left; the sink
+    is read back. A restart with the same checkpoint would score no file twice.
+    """
+    path = latest_model_path(spark, base)
+    source = f"{base.rstrip('/')}/feature_snapshots.parquet"
+    folder = run_dir(spark, "stream")
+    query = score_arriving_snapshots(spark, source, snapshots(spark, base).schema, path,
+                                     f"{folder}/scored", f"{folder}/checkpoint", KEYS)
+    query.awaitTermination()
+    return spark.read.parquet(f"{folder}/scored")
+
+
 # ---------------------------------------------------------------- metrics over predictions
 
 def confusion_counts(spark, base):
