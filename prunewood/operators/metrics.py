@@ -149,8 +149,21 @@ def _area_terms(cum: DataFrame) -> DataFrame:
     )
 
 
-def _areas_from_points(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    cum = cumulative_counts(points, group)
+def bounded_cumulative_counts(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Running sums of ``p`` and ``n`` by one window per group.
+
+    Only for tables whose groups are known to be small, such as merged bins (at most about
+    ``2 * bins`` points per group).
+    """
+    g = [quoted(c) for c in group]
+    running = Window.partitionBy(*g).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*g)
+    return points.select("*", F.sum("p").over(running).alias("cum_p"), F.sum("n").over(running).alias("cum_n"),
+                         F.sum("p").over(whole).alias("all_p"), F.sum("n").over(whole).alias("all_n"))
+
+
+def _areas_from_points(points: DataFrame, group: Sequence[str], bounded: bool = False) -> DataFrame:
+    cum = bounded_cumulative_counts(points, group) if bounded else cumulative_counts(points, group)
     terms = _area_terms(cum)
     # a sum of fractions can pass 1 by a rounding step; an area never does
     def unit(c):
@@ -195,7 +208,7 @@ def curve_areas(scored: DataFrame, group: Sequence[str], score: str = "score",
     df, g = _with_group(scored, group)
     counts = score_counts(df, g, score, label)
     points = counts if bins is None else binned_points(counts, g, bins)
-    areas = _areas_from_points(points, g)
+    areas = _areas_from_points(points, g, bounded=bins is not None)
     every = df.select(*[quoted(c) for c in g]).distinct()
     out = every.join(areas, on=g, how="left")
     return out.drop("__group") if not group else out

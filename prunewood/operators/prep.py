@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -124,7 +125,16 @@ def exact_medians(
     """
     if not cols:
         return {}
-    values = fit.select(*[as_number(fit, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    # several passes read the same numbers; keep them rather than recompute the input
+    values = fit.select(*[as_number(fit, c).alias(f"v{i}") for i, c in enumerate(cols)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_medians(values, cols, accuracy, collect_limit)
+    finally:
+        values.unpersist()
+
+
+def _exact_medians(values: DataFrame, cols: Sequence[str], accuracy: int, collect_limit: int) -> dict[str, float]:
     counts_row = values.agg(*[F.count(f"v{i}") for i in range(len(cols))]).first()
     targets = []
     for i in range(len(cols)):
@@ -308,6 +318,14 @@ def fit_typed_prep(fit: DataFrame, features: Sequence[str], relative_error: floa
     Booleans become 0/1 integers first. A numeric column with no value in the fit rows is
     filled with 0 instead of failing the imputer.
     """
+    fit = fit.select(*[quoted(f) for f in features]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_typed_prep(fit, features, relative_error)
+    finally:
+        fit.unpersist()
+
+
+def _fit_typed_prep(fit: DataFrame, features: Sequence[str], relative_error: float) -> TypedPrep:
     schema = fit.schema
     strings = [f for f in features if isinstance(schema[f].dataType, T.StringType)]
     numbers = [f for f in features if f not in set(strings)]
@@ -401,6 +419,14 @@ class NamedPrep:
 
 def fit_named_prep(fit: DataFrame, treatments: dict[str, str]) -> NamedPrep:
     """Fit exact medians and alphabetical codes on ``fit`` for the routed features."""
+    fit = fit.select(*[quoted(f) for f in treatments]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_named_prep(fit, treatments)
+    finally:
+        fit.unpersist()
+
+
+def _fit_named_prep(fit: DataFrame, treatments: dict[str, str]) -> NamedPrep:
     medians = exact_medians(fit, [f for f, t in treatments.items() if t == "median"])
     strings = [f for f, t in treatments.items() if t == "ordinal"]
     indexer = None

@@ -35,9 +35,10 @@ def _tag(distinct: DataFrame, columns: Sequence[str], keys: Sequence[str], label
     key_present = F.lit(True)
     for k in keys:
         key_present = key_present & quoted(k).isNotNull()
+    # Counting over all distinct rows keeps this branch identical to the join's other side,
+    # so both read one shuffle of the distinct rows; a null key never matches the join.
     counts = (
-        distinct.filter(key_present)
-        .groupBy(*[quoted(k) for k in keys])
+        distinct.groupBy(*[quoted(k) for k in keys])
         .agg(F.count(F.lit(1)).alias("__key_rows"))
     )
     joined = distinct.join(counts, on=list(keys), how="left")
@@ -124,8 +125,12 @@ def quarantine_summary(df: DataFrame, keys: Sequence[str], label: str) -> DataFr
         .groupBy(F.coalesce(F.col("reason"), F.lit("clean")).alias("reason"))
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("__copies").alias("copies"))
     )
-    copies = per_reason.agg(
-        F.lit("exact_copy").alias("reason"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
+    # per_reason has at most four rows; the copy count is one more entry of the same table
+    folded = per_reason.agg(
+        F.collect_list(F.struct("reason", F.col("rows").cast("bigint").alias("rows"))).alias("__r"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("__copies"),
     )
-    return per_reason.select("reason", F.col("rows").cast("bigint")).unionByName(copies)
+    listed = folded.select(F.explode(F.concat(
+        "__r", F.array(F.struct(F.lit("exact_copy").alias("reason"), F.col("__copies").alias("rows"))),
+    )).alias("__e"))
+    return listed.select("__e.reason", "__e.rows")

@@ -87,7 +87,13 @@ def rfe_selection_job(
     features = [c.feature for c in schema.candidates(clean.schema, keys, label)]
     strings = [c.feature for c in schema.candidates(clean.schema, keys, label) if c.kind == "string"]
     prep.require_bins(clean, strings, params.max_bins)
-    train, test = split.train_test(clean, keys, label, params.seed)
+    # the split is written once: train and test then come from one computation of the
+    # tiles, and the rounds read a short lineage
+    split_path = f"{work.rstrip('/')}/split"
+    split.holdout_split(clean, keys, label, params.seed).write.parquet(split_path, mode="error")
+    parts = spark.read.parquet(split_path)
+    train = parts.filter(F.col("set") == "train").drop("set")
+    test = parts.filter(F.col("set") == "test").drop("set")
     split.check_no_overlap(train, test, keys)
     w = weights.weight_values(train, label)
     train = weights.with_sample_weight(train, label, w)
