@@ -356,7 +356,8 @@ def score_candidates(spark, base):
     scorer, routed = _cross_validation(spark, base)
     selected = ["income_amt"]
     try:
-        scores = sfs.score_all(selected, [f for f in routed if f not in selected], scorer)
+        scores = sfs.score_all(selected, [f for f in routed if f not in selected], scorer,
+                               sfs.fit_threads(spark))
     finally:
         scorer.release()
     return spark.createDataFrame(list(scores.items()), "feature string, score double")
