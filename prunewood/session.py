@@ -24,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a folder that every executor can reach; "
+                    "jobs keep their working tables there")
             configured = tempfile.mkdtemp(prefix="prunewood-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured
