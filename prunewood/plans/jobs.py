@@ -18,6 +18,7 @@ stops part-way leaves the files it wrote as they are and a rerun writes new ones
 from __future__ import annotations
 
 import datetime
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +31,8 @@ from prunewood.plans import rfe, sfs
 from prunewood.session import TIMESTAMP_FORMAT
 from prunewood.sources import writers
 
+LOG = logging.getLogger(__name__)
+
 KEYS = ("epk_id", "report_dt")
 LABEL = "target"
 
@@ -179,6 +182,8 @@ def forward_selection_job(
     clean = spark.read.parquet(checked.clean_path)
     routed = {f: t for f, t in schema.routes(clean.schema, keys, label).items() if t != "dropped"}
     dropped = schema.dropped_columns(clean, keys, label)
+    if dropped:
+        LOG.warning("no routing rule takes column(s) %s; they are not candidates", ", ".join(dropped))
     if len(routed) <= k:
         raise ValueError(f"forward selection needs more than {k} candidates, got {len(routed)}")
     sample = split.subsample(clean.select(*keys, label, *routed), keys, subsample, seed)

@@ -112,6 +112,21 @@ class ForestRounds:
         self.test.unpersist()
 
 
+def fit_typed_pipeline(train: DataFrame, features: Sequence[str],
+                       params: forests.ForestParams = forests.ForestParams(), label: str = "target",
+                       weight: str | None = "sample_weight") -> PipelineModel:
+    """Typed preparation, assembly and a forest fitted on ``train``, as one pipeline.
+
+    The result scores raw rows: it casts booleans, indexes strings, fills numbers and
+    assembles the vector itself.
+    """
+    fitted = prep.fit_typed_prep(train, features)
+    assembler = prep.assembler(fitted.vector_columns(features))
+    vectors = assembler.transform(fitted.model.transform(train))
+    model = forests.fit_forest(vectors, params, label, weight=weight)
+    return PipelineModel(stages=[*fitted.model.stages, assembler, model])
+
+
 def round_metric_rows(record: Round) -> list[tuple]:
     """The twelve (n_features, set, metric, value) rows of a recorded round."""
     return [(len(record.features), s, m, record.metrics.get((s, m)))

@@ -105,3 +105,10 @@ def test_rfe_job_end_to_end_and_saved_model_scores_raw_rows(spark, tmp_path):
     assert again.timestamp != run.timestamp
     assert {r.feature for r in again.selected.collect()} == {r.feature for r in run.selected.collect()}
     assert spark.read.table("rfe_t").count() == 900
+
+
+def test_typed_pipeline_scores_raw_rows(spark):
+    df = planted(spark, 300)
+    model = rfe.fit_typed_pipeline(df, ["signal_amt", "grade", "has_x"], SMALL, weight=None)
+    out = model.transform(df.drop("target")).select("prediction").collect()
+    assert len(out) == 300
