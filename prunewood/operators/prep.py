@@ -15,13 +15,11 @@ Null and NaN are both missing and never counted.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -286,10 +284,6 @@ def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="error")
 
 
-def vector_as_array(col: str = "features") -> Column:
-    return vector_to_array(F.col(col)).alias(col)
-
-
 # ---------------------------------------------------------------- typed preparation
 
 def _sql_name(name: str) -> str:
@@ -450,7 +444,3 @@ def impute_constant(df: DataFrame, cols: Sequence[str], value: int = 0) -> DataF
         else:
             out.append(quoted(c))
     return df.select(*out)
-
-
-def finite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

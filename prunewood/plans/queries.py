@@ -104,8 +104,11 @@ def _typed_forest(spark: SparkSession, base: str, params=forests.ForestParams())
     train, test = split.train_test(rows, KEYS, LABEL, SEED)
     w = weights.weight_values(train, LABEL)
     features = _candidates(rows)
-    scorer = rfe.ForestRounds(weights.with_sample_weight(train, LABEL, w), test, KEYS, LABEL,
-                              features, params)
+    try:
+        scorer = rfe.ForestRounds(weights.with_sample_weight(train, LABEL, w), test, KEYS, LABEL,
+                                  features, params)
+    finally:
+        rows.unpersist()
     return scorer, features, test
 
 
@@ -330,15 +333,22 @@ def fit_balanced_forest(spark, base):
     prepared = weights.with_sample_weight(named.transform(train, list(routed), keep=[*KEYS, LABEL]), LABEL, w)
     prepared = forests.stable_layout(prepared, KEYS)
     cols = [f + prep.FILL_SUFFIX for f in routed]
-    model = forests.fit_forest(prep.assembler(cols).transform(prepared), forests.BALANCED, LABEL)
+    try:
+        model = forests.fit_forest(prep.assembler(cols).transform(prepared), forests.BALANCED, LABEL)
+    finally:
+        folded.unpersist()
     return forests.tree_summary(spark, model)
 
 
 def _cross_validation(spark, base):
+    """Balanced-forest cross-validation over all clean rows in five stratified folds."""
     rows = clean(spark, base)
     routed = _routed(rows)
-    folded = split.with_folds(rows.select(*KEYS, LABEL, *routed), KEYS, LABEL, 5, SEED)
-    return sfs.CrossValidatedF1(folded.cache(), KEYS, LABEL, routed), routed
+    folded = split.with_folds(rows.select(*KEYS, LABEL, *routed), KEYS, LABEL, 5, SEED).cache()
+    try:
+        return sfs.CrossValidatedF1(folded, KEYS, LABEL, routed), routed
+    finally:
+        folded.unpersist()
 
 
 def cross_val_f1(spark, base):

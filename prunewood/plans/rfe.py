@@ -86,6 +86,8 @@ class ForestRounds:
             *[quoted(c) for c in [*keep, weight, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
         self.test = self.prep.model.transform(forests.stable_layout(test, keys)).select(
             *[quoted(c) for c in [*keep, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
+        self.train.count()
+        self.test.count()
 
     def __call__(self, features: list[str]) -> Round:
         assembler = prep.assembler(self.prep.vector_columns(features))

@@ -9,7 +9,6 @@ created and set as the checkpoint folder.
 from __future__ import annotations
 
 import datetime
-import os
 import tempfile
 import uuid
 
@@ -43,12 +42,3 @@ def run_dir(spark: SparkSession, kind: str) -> str:
 def run_timestamp(now: datetime.datetime | None = None) -> str:
     """The run timestamp used in report and model names, ``%Y-%m-%dT%H-%M-%S``."""
     return (now or datetime.datetime.now()).strftime(TIMESTAMP_FORMAT)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
