@@ -9,10 +9,11 @@ starts at recall 0 with the first point's precision, and is not average precisio
 with a NaN score are left out of the areas.
 
 Plan: one aggregate turns rows into (group, score) counts, so a group holding a third of
-all rows is just its distinct scores. Cumulative counts over the scores are built in two
-levels: approximate quantiles cut each group's scores into ordered buckets, a running sum
-over the bucket totals gives each bucket's offset, and a running sum inside each bucket
-finishes the job. No task sorts a whole group. Every area is then a plain sum over the
+all rows is just its distinct scores. Running sums over the scores take one window per
+group while the largest group has at most two million distinct scores; beyond that they
+are built in two levels: approximate quantiles cut each group's scores into ordered
+buckets, a running sum over the bucket totals gives each bucket's offset, and a running
+sum inside each bucket finishes the job, so no task sorts a whole large group. Every area is then a plain sum over the
 scores. The down-sampled areas merge adjacent scores into about 1000 bins of similar row
 counts before the same sums.
 """
@@ -30,6 +31,8 @@ METRICS = ("areaUnderROC", "areaUnderPR", "accuracy", "precisionByLabel", "recal
            "fMeasureByLabel")
 PREFIX_BUCKETS = 256
 DEFAULT_BINS = 1000
+# Largest group (in distinct scores) whose running sums one window task handles well.
+SINGLE_WINDOW_ROWS = 2_000_000
 
 
 def _groups(group: Sequence[str]) -> list[str]:
@@ -106,13 +109,35 @@ def score_counts(scored: DataFrame, group: Sequence[str], score: str = "score",
 
 
 def cumulative_counts(counts: DataFrame, group: Sequence[str], order: str = "score",
-                      values: Sequence[str] = ("p", "n"), buckets: int = PREFIX_BUCKETS) -> DataFrame:
+                      values: Sequence[str] = ("p", "n"), buckets: int = PREFIX_BUCKETS,
+                      single_window_rows: int = SINGLE_WINDOW_ROWS) -> DataFrame:
     """Inclusive running sums of ``values`` over ``order`` descending, within each group.
 
     ``counts`` holds one row per group and distinct ``order`` value. Adds ``cum_<v>`` for
-    each value and the group totals ``all_<v>``.
+    each value and the group totals ``all_<v>``. One aggregate finds the largest group:
+    when it fits one window task, one window per group does the job; otherwise the sums are
+    built in two levels over ordered buckets.
     """
     g = [quoted(c) for c in group]
+    largest = counts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_window_rows:
+        return _window_cumulative(counts, group, order, values)
+    return _bucketed_cumulative(counts, group, order, values, buckets)
+
+
+def _window_cumulative(counts: DataFrame, group: Sequence[str], order: str,
+                       values: Sequence[str]) -> DataFrame:
+    g = [quoted(c) for c in group]
+    running = Window.partitionBy(*g).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*g)
+    return counts.select(
+        "*", *[F.sum(v).over(running).alias(f"cum_{v}") for v in values],
+        *[F.sum(v).over(whole).alias(f"all_{v}") for v in values])
+
+
+def _bucketed_cumulative(counts: DataFrame, group: Sequence[str], order: str,
+                         values: Sequence[str], buckets: int) -> DataFrame:
+    g = [quoted(c) for c in group]
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx(quoted(order), fractions, 10 * buckets).alias("__bounds"))
@@ -155,11 +180,7 @@ def bounded_cumulative_counts(points: DataFrame, group: Sequence[str]) -> DataFr
     Only for tables whose groups are known to be small, such as merged bins (at most about
     ``2 * bins`` points per group).
     """
-    g = [quoted(c) for c in group]
-    running = Window.partitionBy(*g).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
-    return points.select("*", F.sum("p").over(running).alias("cum_p"), F.sum("n").over(running).alias("cum_n"),
-                         F.sum("p").over(whole).alias("all_p"), F.sum("n").over(whole).alias("all_n"))
+    return _window_cumulative(points, group, "score", ("p", "n"))
 
 
 def _areas_from_points(points: DataFrame, group: Sequence[str], bounded: bool = False) -> DataFrame:

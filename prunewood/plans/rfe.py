@@ -12,6 +12,9 @@ importances (``forest_rounds``) or on a model-free statistic (``statistic_rounds
 
 from __future__ import annotations
 
+import logging
+import time
+
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -25,6 +28,9 @@ from prunewood.operators import elimination, forest as forests, metrics, prep
 from prunewood.operators.schema import candidates as list_candidates
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class Round:
     """One recorded round: its features, their importances and optional metrics."""
@@ -90,9 +96,11 @@ class ForestRounds:
         self.test.count()
 
     def __call__(self, features: list[str]) -> Round:
+        started = time.time()
         assembler = prep.assembler(self.prep.vector_columns(features))
         assembled = assembler.transform(self.train)
         model = forests.fit_forest(assembled, self.params, self.label, weight=self.weight)
+        fitted = time.time()
         full = PipelineModel(stages=[*self.prep.model.stages, assembler, model])
         scored = []
         for name, rows in (("train", self.train), ("test", self.test)):
@@ -107,6 +115,8 @@ class ForestRounds:
                       for r in metrics.evaluate(both, ["set"], bins=self.bins).collect()}
         finally:
             both.unpersist()
+        LOG.info("round of %d features: fit %.1f s, evaluation %.1f s", len(features),
+                 fitted - started, time.time() - fitted)
         return Round(list(features), forests.importances(model, features), values, full)
 
     def release(self) -> None:

@@ -78,3 +78,13 @@ def test_threshold_metrics_agree_with_mllib(spark):
     bev = BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="target", numBins=0)
     assert ours["areaUnderROC"] == pytest.approx(bev.setMetricName("areaUnderROC").evaluate(raw))
     assert ours["areaUnderPR"] == pytest.approx(bev.setMetricName("areaUnderPR").evaluate(raw))
+
+
+def test_bucketed_running_sums_equal_one_window(spark):
+    rows = [(g, float((i * 7919) % 1009), i % 3, (i * 5) % 4) for g in ("a", "b") for i in range(3000)]
+    counts = spark.createDataFrame(rows, "g string, score double, p long, n long").dropDuplicates(["g", "score"])
+    one = {(r.g, r.score): (r.cum_p, r.cum_n, r.all_p) for r in
+           metrics.cumulative_counts(counts, ["g"]).collect()}
+    two = {(r.g, r.score): (r.cum_p, r.cum_n, r.all_p) for r in
+           metrics.cumulative_counts(counts, ["g"], buckets=16, single_window_rows=10).collect()}
+    assert one == two
