@@ -39,6 +39,21 @@ BALANCED = ForestParams(num_trees=100, max_depth=30, max_bins=32, min_instances_
                         max_memory_mb=1024)
 
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_partitions(spark: SparkSession, rows: int,
+                        rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
+    """Partitions for forest training: one per core, or one per million rows if more.
+
+    Each tree level merges one block of split statistics per partition, so partitions
+    beyond the cores add merge work without adding parallelism; large inputs still get
+    enough partitions to keep each one in memory.
+    """
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    return max(cores, -(-rows // rows_per_partition))
+
+
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Hash-partition rows by key into a fixed count and sort within each partition."""
     spark = df.sparkSession

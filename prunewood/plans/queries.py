@@ -331,7 +331,7 @@ def fit_balanced_forest(spark, base):
     named = prep.fit_named_prep(train, routed)
     w = weights.weight_values(train, LABEL)
     prepared = weights.with_sample_weight(named.transform(train, list(routed), keep=[*KEYS, LABEL]), LABEL, w)
-    prepared = forests.stable_layout(prepared, KEYS)
+    prepared = forests.stable_layout(prepared, KEYS, forests.training_partitions(spark, train.count()))
     cols = [f + prep.FILL_SUFFIX for f in routed]
     try:
         model = forests.fit_forest(prep.assembler(cols).transform(prepared), forests.BALANCED, LABEL)

@@ -87,10 +87,12 @@ class ForestRounds:
         self.prep = prep.fit_typed_prep(train, features)
         keep = [*self.keys, label]
         cols = self.prep.vector_columns(features)
-        layout_train = forests.stable_layout(train, keys)
+        spark = train.sparkSession
+        parts = forests.training_partitions(spark, train.count())
+        layout_train = forests.stable_layout(train, keys, parts)
         self.train = self.prep.model.transform(layout_train).select(
             *[quoted(c) for c in [*keep, weight, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
-        self.test = self.prep.model.transform(forests.stable_layout(test, keys)).select(
+        self.test = self.prep.model.transform(forests.stable_layout(test, keys, parts)).select(
             *[quoted(c) for c in [*keep, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
         self.test.count()
