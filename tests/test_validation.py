@@ -8,8 +8,8 @@ from prunewood.operators import validation
 
 KEYS = ["epk_id", "report_dt"]
 SCHEMA = "epk_id bigint, report_dt date, target int, x double, s string"
-D1 = datetime.date(2023, 1, 31)
-D2 = datetime.date(2023, 2, 28)
+JAN = datetime.date(2023, 1, 31)
+FEB = datetime.date(2023, 2, 28)
 
 
 def rows(spark, data):
@@ -19,18 +19,18 @@ def rows(spark, data):
 def test_reasons_in_order_and_copies_count_once(spark):
     nan = math.nan
     df = rows(spark, [
-        (1, D1, 0, 1.0, "a"),
-        (1, D1, 0, 1.0, "a"),        # exact copy: counts once
-        (2, D1, 1, nan, None),
-        (2, D1, 1, nan, None),       # NaN equals NaN, null equals null
-        (None, D1, 0, 1.0, "a"),     # null key
+        (1, JAN, 0, 1.0, "a"),
+        (1, JAN, 0, 1.0, "a"),        # exact copy: counts once
+        (2, JAN, 1, nan, None),
+        (2, JAN, 1, nan, None),       # NaN equals NaN, null equals null
+        (None, JAN, 0, 1.0, "a"),     # null key
         (3, None, 2, 1.0, "a"),      # null key wins over a bad label
-        (4, D1, 2, 1.0, "a"),        # bad label
-        (5, D1, None, 1.0, "a"),     # null label
-        (6, D1, 0, 1.0, "a"),
-        (6, D1, 2, 2.0, "a"),        # repeated key; the copy with label 2 is bad_label
-        (7, D2, 1, 1.0, "Mass"),
-        (7, D2, 1, 1.0, " mass"),    # restated value: repeated key, strings kept as stored
+        (4, JAN, 2, 1.0, "a"),        # bad label
+        (5, JAN, None, 1.0, "a"),     # null label
+        (6, JAN, 0, 1.0, "a"),
+        (6, JAN, 2, 2.0, "a"),        # repeated key; the copy with label 2 is bad_label
+        (7, FEB, 1, 1.0, "Mass"),
+        (7, FEB, 1, 1.0, " mass"),    # restated value: repeated key, strings kept as stored
     ])
     tagged = {(r.epk_id, r.target, r.s): r.reason for r in validation.with_reason(df, KEYS, "target").collect()}
     assert tagged[(1, 0, "a")] is None
@@ -47,7 +47,7 @@ def test_reasons_in_order_and_copies_count_once(spark):
 
 
 def test_summary_adds_up_to_stored_rows(spark):
-    df = rows(spark, [(1, D1, 0, 1.0, "a")] * 3 + [(2, D1, 1, 2.0, "b"), (None, D1, 1, 2.0, "b")])
+    df = rows(spark, [(1, JAN, 0, 1.0, "a")] * 3 + [(2, JAN, 1, 2.0, "b"), (None, JAN, 1, 2.0, "b")])
     summary = {r.reason: r.rows for r in validation.quarantine_summary(df, KEYS, "target").collect()}
     assert summary == {"clean": 2, "null_key": 1, "exact_copy": 2}
     assert sum(summary.values()) == df.count()
@@ -61,12 +61,12 @@ def test_clean_keys_are_unique(spark, sf001):
 
 
 def test_single_class_fails(spark, tmp_path):
-    df = rows(spark, [(1, D1, 0, 1.0, "a"), (2, D1, 0, 1.0, "a")])
+    df = rows(spark, [(1, JAN, 0, 1.0, "a"), (2, JAN, 0, 1.0, "a")])
     with pytest.raises(ValueError, match="only class"):
         validation.validate_to_tables(df, KEYS, "target", str(tmp_path / "v"))
 
 
 def test_no_clean_row_fails(spark, tmp_path):
-    df = rows(spark, [(None, D1, 0, 1.0, "a"), (2, D1, 5, 1.0, "a")])
+    df = rows(spark, [(None, JAN, 0, 1.0, "a"), (2, JAN, 5, 1.0, "a")])
     with pytest.raises(ValueError, match="no clean row"):
         validation.validate_to_tables(df, KEYS, "target", str(tmp_path / "v"))
