@@ -82,7 +82,7 @@ def write_report_csv(df: DataFrame, folder: str, kind: str, timestamp: str, repo
     """Write a small report as exactly one CSV file with a header; return its path.
 
     The file is ``<folder>/<kind>-<timestamp>-<report>.csv``. The folder is created when
-    missing and an existing file of that name is replaced. Nulls become empty fields.
+    missing and an existing file of that name is replaced by one atomic rename. Nulls become empty fields.
     Reports hold one row per round or pick, so a single task writes them.
     """
     spark = df.sparkSession
@@ -96,10 +96,12 @@ def write_report_csv(df: DataFrame, folder: str, kind: str, timestamp: str, repo
     if len(parts) != 1:
         raise RuntimeError(f"expected one CSV part in {staging}, found {len(parts)}")
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move report to {target}")
+    # an atomic rename that replaces a report of the same name
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        target_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(parts[0], target_path, overwrite)
     # a local file system keeps a checksum beside each file; the moved one is ours
     checksum = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{report_name(kind, timestamp, report)}.crc")
     if fs.exists(checksum):
