@@ -70,6 +70,7 @@ def rfe_selection_job(
     output_table: str | None = None,
     report_folder: str | None = None,
     model_folder: str | None = None,
+    table_location: str | None = None,
     k: int = 1,
     step: float = 0.2,
     params: forests.ForestParams = forests.ForestParams(),
@@ -79,7 +80,8 @@ def rfe_selection_job(
 ) -> RfeRun:
     """Choose ``k`` features by recursive elimination; see the module docstring.
 
-    ``work`` is a new folder for this run's intermediate tables. Returns the final round's
+    ``work`` is a new folder for this run's intermediate tables. ``table_location``, when
+    given, holds the selected table's files (an external table). Returns the final round's
     features with importance and rank (1 = highest, ties by name).
     """
     keys = list(keys)
@@ -124,7 +126,8 @@ def rfe_selection_job(
     if model_folder:
         result.paths["model"] = writers.save_model(final.model, model_folder, timestamp)
     if output_table:
-        result.table = writers.write_selected_table(clean, output_table, keys, label, final.features)
+        result.table = writers.write_selected_table(clean, output_table, keys, label, final.features,
+                                                    location=table_location)
     return result
 
 

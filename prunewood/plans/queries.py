@@ -87,7 +87,13 @@ def read_feature_parquet_query(spark: SparkSession, base: str) -> DataFrame:
 def write_selected_table(spark: SparkSession, base: str) -> DataFrame:
     """Replace the ``selected_features`` table with three chosen features of the clean rows."""
     features = ["overdue_days_qty", "income_amt", "segment"]
-    return writers.write_selected_table(clean(spark, base), "selected_features", KEYS, LABEL, features)
+    return writers.write_selected_table(clean(spark, base), "selected_features", KEYS, LABEL, features,
+                                        location=_table_folder(spark))
+
+
+def _table_folder(spark: SparkSession) -> str:
+    """Where the named queries keep the files of the tables they write."""
+    return f"{shared_dir(spark).rstrip('/')}/tables"
 
 
 def write_report_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -150,7 +156,7 @@ def rfe_selection_job(spark: SparkSession, base: str) -> DataFrame:
     report_folder, model_folder = _rfe_folders(spark, base)
     run = jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
                                  output_table="rfe_selected", report_folder=report_folder,
-                                 model_folder=model_folder, k=1)
+                                 model_folder=model_folder, table_location=_table_folder(spark), k=1)
     return run.selected
 
 
@@ -165,12 +171,13 @@ def rerun_after_stop(spark: SparkSession, base: str) -> DataFrame:
     try:
         jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
                                output_table="rfe_selected_k3", report_folder=report_folder,
-                               model_folder=model_folder, k=3, on_round=stop_after_two)
+                               model_folder=model_folder, table_location=_table_folder(spark), k=3,
+                               on_round=stop_after_two)
     except jobs.StopRun:
         pass
     run = jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
                                  output_table="rfe_selected_k3", report_folder=report_folder,
-                                 model_folder=model_folder, k=3)
+                                 model_folder=model_folder, table_location=_table_folder(spark), k=3)
     return run.selected
 
 

@@ -47,12 +47,15 @@ def write_selected_table(
     keys: Sequence[str],
     label: str,
     features: Sequence[str],
+    location: str | None = None,
 ) -> DataFrame:
     """Replace the catalog table ``name`` with keys, label and ``features`` of ``df``.
 
     Values are written raw (no fill). The rows are first written to a staging table, and
     only once that write has succeeded is the old table dropped and the staging table
-    renamed, so a failed write leaves the old table intact. Writing a table that ``df``
+    renamed, so a failed write leaves the old table intact. With ``location`` the table's
+    files go to a new folder under it (an external table), so replacing the table never
+    deletes the files of the old one. Writing a table that ``df``
     itself reads from, or naming a feature ``df`` lacks, fails before anything is written.
     Returns the table as read back.
     """
@@ -67,7 +70,10 @@ def write_selected_table(
     if reading and reading & set(df.inputFiles()):
         raise ValueError(f"cannot overwrite table {name} while reading from it")
     staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    df.select(*[df[f"`{c}`"] for c in columns]).write.saveAsTable(staging, mode="error")
+    writer = df.select(*[df[f"`{c}`"] for c in columns]).write
+    if location:
+        writer = writer.option("path", f"{location.rstrip('/')}/{staging}")
+    writer.saveAsTable(staging, mode="error")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
     return spark.read.table(name)
