@@ -219,6 +219,28 @@ def binned_points(counts: DataFrame, group: Sequence[str], bins: int = DEFAULT_B
     ).drop("__bin")
 
 
+def _scored_counts(df: DataFrame, group: Sequence[str], score: str, prediction: str | None,
+                   label: str) -> DataFrame:
+    """One aggregate per group and distinct score: positives and negatives for the curves
+    (0 for a NaN score, which stays a key of its own) and, with a prediction column, the
+    confusion counts of those rows."""
+    s = quoted(score).cast("double")
+    valid = s.isNotNull() & ~F.isnan(s)
+    y1 = quoted(label) == 1
+    aggs = [F.count_if(valid & y1).alias("p"), F.count_if(valid & ~y1).alias("n")]
+    if prediction is not None:
+        yhat = quoted(prediction) == 1.0
+        aggs += [F.count_if(yhat & y1).alias("tp"), F.count_if(yhat & ~y1).alias("fp"),
+                 F.count_if(~yhat & y1).alias("fn"), F.count_if(~yhat & ~y1).alias("tn")]
+    return df.groupBy(*[quoted(c) for c in group], s.alias("score")).agg(*aggs)
+
+
+def _curve_points(counts: DataFrame, group: Sequence[str], bins: int | None) -> DataFrame:
+    points = counts.filter(F.col("score").isNotNull() & ~F.isnan("score")).select(
+        *[quoted(c) for c in group], "score", "p", "n")
+    return points if bins is None else binned_points(points, group, bins)
+
+
 def curve_areas(scored: DataFrame, group: Sequence[str], score: str = "score",
                 label: str = "target", bins: int | None = DEFAULT_BINS) -> DataFrame:
     """ROC and PR areas per group; exact when ``bins`` is None, else down-sampled.
@@ -227,10 +249,9 @@ def curve_areas(scored: DataFrame, group: Sequence[str], score: str = "score",
     among the non-NaN scores, the PR area when there is no positive.
     """
     df, g = _with_group(scored, group)
-    counts = score_counts(df, g, score, label)
-    points = counts if bins is None else binned_points(counts, g, bins)
-    areas = _areas_from_points(points, g, bounded=bins is not None)
-    every = df.select(*[quoted(c) for c in g]).distinct()
+    counts = _scored_counts(df, g, score, None, label)
+    areas = _areas_from_points(_curve_points(counts, g, bins), g, bounded=bins is not None)
+    every = counts.select(*[quoted(c) for c in g]).distinct()
     out = every.join(areas, on=g, how="left")
     return out.drop("__group") if not group else out
 
@@ -238,11 +259,17 @@ def curve_areas(scored: DataFrame, group: Sequence[str], score: str = "score",
 def evaluate(scored: DataFrame, group: Sequence[str], score: str = "score",
              prediction: str = "prediction", label: str = "target",
              bins: int | None = DEFAULT_BINS) -> DataFrame:
-    """All six metrics per group in long form: group columns, metric, value."""
+    """All six metrics per group in long form: group columns, metric, value.
+
+    One aggregate per group and score feeds both the curves and the confusion counts, so
+    the scored rows are read once.
+    """
     df, g = _with_group(scored, group)
-    areas = curve_areas(df, g, score, label, bins)
-    thresholds = threshold_metrics(confusion_counts(df, g, prediction, label), g)
-    wide = areas.join(thresholds, on=g, how="inner")
+    counts = _scored_counts(df, g, score, prediction, label)
+    confusion = counts.groupBy(*[quoted(c) for c in g]).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")])
+    areas = _areas_from_points(_curve_points(counts, g, bins), g, bounded=bins is not None)
+    wide = threshold_metrics(confusion, g).join(areas, on=g, how="left")
     names = {"areaUnderROC": "area_under_roc", "areaUnderPR": "area_under_pr",
              **{m: m for m in THRESHOLD_METRICS}}
     long = wide.select(*[quoted(c) for c in g], F.explode(F.array(*[
