@@ -98,15 +98,6 @@ def threshold_metrics(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- curves
 
-def score_counts(scored: DataFrame, group: Sequence[str], score: str = "score",
-                 label: str = "target") -> DataFrame:
-    """Positive and negative rows per group and distinct non-NaN score."""
-    s = quoted(score).cast("double")
-    return (scored.filter(~F.isnan(s) & s.isNotNull())
-            .groupBy(*[quoted(g) for g in group], s.alias("score"))
-            .agg(F.count_if(quoted(label) == 1).alias("p"),
-                 F.count_if(quoted(label) != 1).alias("n")))
-
 
 def cumulative_counts(counts: DataFrame, group: Sequence[str], order: str = "score",
                       values: Sequence[str] = ("p", "n"), buckets: int = PREFIX_BUCKETS,

@@ -21,12 +21,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty if the folder does not exist."""
     fs, hpath, _ = _hadoop_fs(spark, folder)
