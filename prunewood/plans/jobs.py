@@ -91,6 +91,7 @@ def rfe_selection_job(
     clean = spark.read.parquet(checked.clean_path)
     features = [c.feature for c in schema.candidates(clean.schema, keys, label)]
     strings = [c.feature for c in schema.candidates(clean.schema, keys, label) if c.kind == "string"]
+    rfe.check_arguments(len(features), k, step)
     prep.require_bins(clean, strings, params.max_bins)
     # the split is written once: train and test then come from one computation of the
     # tiles, and the rounds read a short lineage
