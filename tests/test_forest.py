@@ -112,3 +112,25 @@ def test_typed_pipeline_scores_raw_rows(spark):
     model = rfe.fit_typed_pipeline(df, ["signal_amt", "grade", "has_x"], SMALL, weight=None)
     out = model.transform(df.drop("target")).select("prediction").collect()
     assert len(out) == 300
+
+
+def test_stopped_run_reruns_to_the_same_result(spark, tmp_path):
+    df = planted(spark, 700)
+    folders = dict(report_folder=str(tmp_path / "reports"), model_folder=str(tmp_path / "models"))
+
+    def stop_after_two(index, record):
+        if index >= 1:
+            raise jobs.StopRun("stopped")
+
+    with pytest.raises(jobs.StopRun):
+        jobs.rfe_selection_job(spark, df, str(tmp_path / "w1"), output_table="rerun_t", k=1,
+                               params=SMALL, on_round=stop_after_two, **folders)
+    left = sorted(p.name for p in tmp_path.iterdir())
+    rerun = jobs.rfe_selection_job(spark, df, str(tmp_path / "w2"), output_table="rerun_t", k=1,
+                                   params=SMALL, **folders)
+    whole = jobs.rfe_selection_job(spark, df, str(tmp_path / "w3"), k=1, params=SMALL)
+    assert rerun.features == whole.features
+    assert [len(r.features) for r in rerun.rounds] == [len(r.features) for r in whole.rounds]
+    assert (tmp_path / "w1").exists() and "w1" in left
+    assert spark.read.table("rerun_t").count() == 700
+    assert rerun.timestamp in rerun.paths["model"]
