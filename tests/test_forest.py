@@ -134,3 +134,21 @@ def test_stopped_run_reruns_to_the_same_result(spark, tmp_path):
     assert (tmp_path / "w1").exists() and "w1" in left
     assert spark.read.table("rerun_t").count() == 700
     assert rerun.timestamp in rerun.paths["model"]
+
+
+def test_forward_job_writes_pick_report(spark, tmp_path):
+    df = planted(spark, 600).withColumnRenamed("has_x", "has_x_nflag").withColumn("age", F.lit(30))
+    run = jobs.forward_selection_job(spark, df, str(tmp_path / "w"), subsample=400,
+                                     report_folder=str(tmp_path / "reports"), k=2, folds=3, params=SMALL)
+    picks = run.history.orderBy("step").collect()
+    assert [p.step for p in picks] == [1, 2]
+    assert len({p.feature for p in picks}) == 2
+    assert all(0.0 <= p.f1 <= 1.0 for p in picks)
+    assert "age" in run.dropped
+    path = run.paths["selected-features"]
+    with open(path.replace("file:", "")) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "feature,f1"
+    assert [line.split(",")[0] for line in lines[1:]] == [p.feature for p in picks]
+    with pytest.raises(ValueError):
+        jobs.forward_selection_job(spark, df, str(tmp_path / "w2"), subsample=601, k=1, params=SMALL)
