@@ -65,3 +65,17 @@ def test_importance_report_has_round_columns(spark):
     report = reports.importance_report(reports.importance_history(log), 2)
     assert report.columns == ["feature", "0", "1"]
     assert {r.feature: (r["0"], r["1"]) for r in report.collect()} == {"a": (0.5, 1.0), "b": (0.5, None)}
+
+
+def test_one_selection_report_per_run(spark, tmp_path):
+    from prunewood.plans import queries
+    history = spark.createDataFrame([(1, 2, "b", 0.5), (1, 1, "a", 0.4), (2, 1, "c", 0.9)],
+                                    "run_id bigint, step int, feature string, f1 double")
+    folder = str(tmp_path / "sel")
+    queries.write_selection_reports(history, folder)
+    runs = sorted(p for p in os.listdir(folder) if p.startswith("run_id="))
+    assert runs == ["run_id=1", "run_id=2"]
+    parts = [f for f in os.listdir(os.path.join(folder, "run_id=1")) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(folder, "run_id=1", parts[0])) as fh:
+        assert fh.read().splitlines() == ["feature,f1", "a,0.4", "b,0.5"]
