@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import struct
 import unicodedata
 import zlib
 from bisect import bisect_right, insort
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 CONTEXTS = (2048, 1024, 512, 256)
 POOL_TOKENS = 2_000_000
 STEP_TOKENS = 65_536
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long, step_id long")
@@ -52,14 +53,21 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # letters or punctuation within words
 
     def _new_word(self, word: str) -> bytes:
         if max(word) < "ɐ" and "<|" not in word:
-            ids = [t.id for part in _PRE_TOKEN.findall(unicodedata.normalize("NFC", word).lower())
-                   for t in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            if not word.isascii():
+                word = unicodedata.normalize("NFC", word)
+            return b"".join([self.parts.get(part) or self._new_part(part) for part in _PRE_TOKEN.findall(word.lower())])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _new_part(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))
+        if len(self.parts) > CACHED_WORDS // 2:
+            self.parts.clear()
+        self.parts[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
