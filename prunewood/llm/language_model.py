@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prunewood.llm.tables import saved
-from prunewood.llm.words import find_words, mix, utf8
+from prunewood.llm.words import find_words, mix, text_slices, utf8
 
 COMMON = 1024          # words that are units of their own
 ENDINGS = 256          # units of all other words, by their last two bytes
@@ -57,7 +57,7 @@ def units(words: np.ndarray, endings: np.ndarray, common: np.ndarray) -> np.ndar
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         words, endings, _ = token_stream(batch.column("text"))
         found, first, n = np.unique(words, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(endings[first]), pa.array(n)],
@@ -143,7 +143,7 @@ def fit_class_model(docs: DataFrame) -> tuple[ClassModel, DataFrame]:
 
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches):
             hashes, endings, _ = token_stream(batch.column("text"))
             unit = units(hashes, endings, common)
             previous = np.r_[END, unit[:-1]][:len(unit)]  # the end of a text comes before the next one's start
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = broadcast.value
-        for batch in batches:
+        for batch in text_slices(batches):
             words, endings, text = token_stream(batch.column("text"))
             classes = m.class_of[units(words, endings, m.common)]
             previous = np.r_[m.class_of[END], classes[:-1]][:len(classes)]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prunewood.llm.linear import SparseRows, fit_logistic
-from prunewood.llm.words import find_words, mix, utf8
+from prunewood.llm.words import find_words, mix, text_slices, utf8
 
 # usual notices of each family
 NOTICES = {
@@ -148,7 +148,7 @@ def scan_licences(docs: DataFrame, min_chance: float = 0.5) -> DataFrame:
     model = fit_notice_model(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found: list[list[tuple]] = [[] for _ in range(len(batch))]
             _, rows, text_of = model.known(batch.column("text"))
             if rows:

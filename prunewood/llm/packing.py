@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 CONTEXTS = (2048, 1024, 512, 256)
 POOL_TOKENS = 2_000_000
 STEP_TOKENS = 65_536
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long, step_id long")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prunewood.llm.words import find_words, mix, utf8
+from prunewood.llm.words import find_words, mix, text_slices, utf8
 
 REACH = 4        # words on each side among which a cut has the smallest hash
 MIN_WORDS = 20   # shorter runs of repeated chunks stay
@@ -54,7 +54,7 @@ def _digests(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         data, offsets = utf8(batch.column("text"))
         starts, _, words = find_words(data, offsets)
         of_text = np.searchsorted(starts, offsets)
@@ -94,7 +94,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches):
         runs = batch.column("_runs").to_pylist()
         texts = batch.column("text").to_pylist()
         removed = np.zeros(len(texts), np.int64)

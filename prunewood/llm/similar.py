@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prunewood.llm.tables import saved
-from prunewood.llm.words import mix, runs_of_words, words_by_text
+from prunewood.llm.words import mix, runs_of_words, text_slices, words_by_text
 
 TOKENS = 28      # two sets of similarity 0.85 share fewer than two tokens once in 30 million
 PER_TOKEN = 4    # smallest shingles that make up a token
@@ -53,7 +53,7 @@ def _signed(values: list[np.ndarray]) -> pa.Array:
 
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = _shingle_sets(batch.column("text"), size)
             keys = [int(mix(np.array([np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s))])).view(np.int64)[0])
                     if len(s) else None for s in sets]
@@ -66,7 +66,7 @@ def _describe(size: int):
 
 def _contents(size: int):
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_key"), _signed(_shingle_sets(batch.column("text"), size))], ["set_key", "shingles"])
     return contents

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prunewood.llm.linear import SparseRows, fit_logistic, sigmoid
 from prunewood.llm.tables import saved
-from prunewood.llm.words import find_words, mix, utf8
+from prunewood.llm.words import find_words, mix, text_slices, utf8
 
 MAX_LABELLED = 20_000
 MAX_FEATURES = 4_000
@@ -108,7 +108,7 @@ def best_threshold(chance: np.ndarray, label: np.ndarray) -> float:
 def _count_features(categories: tuple[str, ...]):
     """Documents with each feature, in all and by category, summed over a batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             owner, feature = text_features(batch.column("text"))
             order = np.lexsort((owner, feature))
             owner, feature = owner[order], feature[order]
@@ -150,7 +150,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
     vocabulary = np.unique(np.array(vocabulary, np.int64).view(np.uint64))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_known(batch.column("text"), vocabulary), pa.list_(pa.int64())),
                  *[batch.column(c) for c in ("doc_id", *names)]], ["known", "doc_id", *names])
@@ -180,7 +180,7 @@ def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
     schema = docs.select("*", F.array(F.lit(0.0)).alias("_chances")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             chances = pa.array(list(model.probabilities(batch.column("text"))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, chances], [*batch.schema.names, "_chances"])
 
