@@ -112,3 +112,23 @@ def last_round_ranked(log: DataFrame, run: str = "run_id", round_col: str = "rou
     last = log.withColumn("__last", F.max(quoted(round_col)).over(Window.partitionBy(quoted(run))))
     final = last.filter(quoted(round_col) == F.col("__last")).drop("__last")
     return rank_features(final, [run, round_col])
+
+
+def best_round_features(round_metrics: DataFrame, importances: DataFrame,
+                        metric: str = "test_areaUnderROC") -> DataFrame:
+    """Ranked features of the round with the highest held-out metric of each logged run.
+
+    Null and NaN metrics don't count, and ties go to the round with fewer features. If a run
+    logged several rounds of that size, the last one counts. ``importances`` has one row per run,
+    round and feature. Runs without a usable metric or without that round logged give no row.
+    """
+    best = (round_metrics.filter(F.col(metric).isNotNull() & ~F.isnan(metric)).groupBy("run_id")
+            .agg(F.max(F.struct(F.col(metric), (-F.col("n_features")).alias("fewer"))).alias("b"))
+            .select("run_id", (-F.col("b.fewer")).alias("n_features"), F.col(f"b.{metric}").alias(metric)))
+    last = Window.partitionBy("run_id", "n_features")
+    order = Window.partitionBy("run_id").orderBy(F.desc("importance"), "feature")
+    return (importances.select("run_id", "n_features", "round", "feature", "importance")
+            .join(best, ["run_id", "n_features"])
+            .withColumn("last", F.max("round").over(last)).filter(F.col("round") == F.col("last"))
+            .select("run_id", "n_features", metric, "feature", "importance",
+                    F.row_number().over(order).cast("int").alias("rank")))

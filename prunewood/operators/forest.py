@@ -39,19 +39,20 @@ BALANCED = ForestParams(num_trees=100, max_depth=30, max_bins=32, min_instances_
                         max_memory_mb=1024)
 
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
+ROWS_PER_TRAINING_PARTITION = 25_000
+FEW_PARTITIONS = 64
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
-def training_partitions(spark: SparkSession, rows: int,
-                        rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> int:
-    """Partitions for forest training: one per core, or one per million rows if more.
+def training_partitions(rows: int) -> int:
+    """Partitions for forest training, from the number of rows alone.
 
-    Each tree level merges one block of split statistics per partition, so partitions
-    beyond the cores add merge work without adding parallelism; large inputs still get
-    enough partitions to keep each one in memory.
+    A forest depends on how its rows are laid out, so the count must not follow the cluster.
+    Each tree level merges one block of split statistics per partition: up to ``FEW_PARTITIONS``
+    there is one per 25,000 rows, and beyond that only as many as keep partitions in memory.
     """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    return max(cores, -(-rows // rows_per_partition))
+    few = min(FEW_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    return max(1, few, -(-rows // MAX_ROWS_PER_PARTITION))
 
 
 def stable_layout(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:

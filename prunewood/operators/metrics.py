@@ -9,13 +9,10 @@ starts at recall 0 with the first point's precision, and is not average precisio
 with a NaN score are left out of the areas.
 
 Plan: one aggregate turns rows into (group, score) counts, so a group holding a third of
-all rows is just its distinct scores. Running sums over the scores take one window per
-group while the largest group has at most two million distinct scores; beyond that they
-are built in two levels: approximate quantiles cut each group's scores into ordered
-buckets, a running sum over the bucket totals gives each bucket's offset, and a running
-sum inside each bucket finishes the job, so no task sorts a whole large group. Every area is then a plain sum over the
-scores. The down-sampled areas merge adjacent scores into about 1000 bins of similar row
-counts before the same sums.
+all rows is just its distinct scores. Running sums over the scores are built in two levels:
+approximate quantiles cut each group's scores into ordered buckets, a running sum over the
+bucket totals gives each bucket's offset, and a running sum inside each bucket finishes the
+job, so no task sorts a whole large group. Every area is then a plain sum over the points.
 """
 
 from __future__ import annotations
@@ -29,10 +26,7 @@ from prunewood.functions import quoted, ratio_or_zero
 
 METRICS = ("areaUnderROC", "areaUnderPR", "accuracy", "precisionByLabel", "recallByLabel",
            "fMeasureByLabel")
-PREFIX_BUCKETS = 256
-DEFAULT_BINS = 1000
-# Largest group (in distinct scores) whose running sums one window task handles well.
-SINGLE_WINDOW_ROWS = 2_000_000
+PREFIX_BUCKETS = 64
 
 
 def _groups(group: Sequence[str]) -> list[str]:
@@ -100,35 +94,14 @@ def threshold_metrics(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def cumulative_counts(counts: DataFrame, group: Sequence[str], order: str = "score",
-                      values: Sequence[str] = ("p", "n"), buckets: int = PREFIX_BUCKETS,
-                      single_window_rows: int = SINGLE_WINDOW_ROWS) -> DataFrame:
+                      values: Sequence[str] = ("p", "n"), buckets: int = PREFIX_BUCKETS) -> DataFrame:
     """Inclusive running sums of ``values`` over ``order`` descending, within each group.
 
     ``counts`` holds one row per group and distinct ``order`` value. Adds ``cum_<v>`` for
-    each value and the group totals ``all_<v>``. One aggregate finds the largest group:
-    when it fits one window task, one window per group does the job; otherwise the sums are
-    built in two levels over ordered buckets.
+    each value and the group totals ``all_<v>``. The sums are built in two levels, over ordered
+    buckets and inside each bucket, so no task holds a whole group.
     """
     g = [quoted(c) for c in group]
-    largest = counts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_window_rows:
-        return _window_cumulative(counts, group, order, values)
-    return _bucketed_cumulative(counts, group, order, values, buckets)
-
-
-def _window_cumulative(counts: DataFrame, group: Sequence[str], order: str,
-                       values: Sequence[str]) -> DataFrame:
-    g = [quoted(c) for c in group]
-    running = Window.partitionBy(*g).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*g)
-    return counts.select(
-        "*", *[F.sum(v).over(running).alias(f"cum_{v}") for v in values],
-        *[F.sum(v).over(whole).alias(f"all_{v}") for v in values])
-
-
-def _bucketed_cumulative(counts: DataFrame, group: Sequence[str], order: str,
-                         values: Sequence[str], buckets: int) -> DataFrame:
-    g = [quoted(c) for c in group]
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx(quoted(order), fractions, 10 * buckets).alias("__bounds"))
@@ -165,18 +138,8 @@ def _area_terms(cum: DataFrame) -> DataFrame:
     )
 
 
-def bounded_cumulative_counts(points: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Running sums of ``p`` and ``n`` by one window per group.
-
-    Only for tables whose groups are known to be small, such as merged bins (at most about
-    ``2 * bins`` points per group).
-    """
-    return _window_cumulative(points, group, "score", ("p", "n"))
-
-
-def _areas_from_points(points: DataFrame, group: Sequence[str], bounded: bool = False) -> DataFrame:
-    cum = bounded_cumulative_counts(points, group) if bounded else cumulative_counts(points, group)
-    terms = _area_terms(cum)
+def _areas_from_points(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    terms = _area_terms(cumulative_counts(points, group))
     # a sum of fractions can pass 1 by a rounding step; an area never does
     def unit(c):
         return F.least(F.lit(1.0), F.greatest(F.lit(0.0), c))
@@ -186,30 +149,6 @@ def _areas_from_points(points: DataFrame, group: Sequence[str], bounded: bool =
     )
 
 
-def binned_points(counts: DataFrame, group: Sequence[str], bins: int = DEFAULT_BINS) -> DataFrame:
-    """Merge adjacent scores of groups with more than ``bins`` distinct scores.
-
-    A score goes to bin ``floor(rows_before * bins / N)`` when all its rows lie in that
-    bin's interval of ``N / bins`` rows; a score whose rows cross an interval edge stays a
-    point of its own. So every merged bin holds at most ``N / bins`` rows, which bounds the
-    change in ROC area by ``N / (2 * bins * max(P, Nn))``. Groups with at most ``bins``
-    distinct scores keep every score.
-    """
-    cum = cumulative_counts(counts.withColumn("rows", F.col("p") + F.col("n")), group,
-                            values=("p", "n", "rows"))
-    distinct = F.count(F.lit(1)).over(Window.partitionBy(*[quoted(c) for c in group]))
-    before = (F.col("cum_rows") - F.col("rows")).cast("double")
-    total = F.col("all_rows").cast("double")
-    first = F.floor(before * bins / total)
-    last = F.floor((F.col("cum_rows").cast("double") - 1) * bins / total)
-    merged = F.when((distinct > bins) & (first == last), F.concat(F.lit("b"), first.cast("string"))) \
-              .otherwise(F.concat(F.lit("s"), F.col("score").cast("string")))
-    keyed = cum.withColumn("__bin", merged)
-    return keyed.groupBy(*[quoted(c) for c in group], "__bin").agg(
-        F.max("score").alias("score"), F.sum("p").alias("p"), F.sum("n").alias("n")
-    ).drop("__bin")
-
-
 def _scored_counts(df: DataFrame, group: Sequence[str], score: str, prediction: str | None,
                    label: str) -> DataFrame:
     """One aggregate per group and distinct score: positives and negatives for the curves
@@ -226,30 +165,28 @@ def _scored_counts(df: DataFrame, group: Sequence[str], score: str, prediction:
     return df.groupBy(*[quoted(c) for c in group], s.alias("score")).agg(*aggs)
 
 
-def _curve_points(counts: DataFrame, group: Sequence[str], bins: int | None) -> DataFrame:
-    points = counts.filter(F.col("score").isNotNull() & ~F.isnan("score")).select(
+def _curve_points(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return counts.filter(F.col("score").isNotNull() & ~F.isnan("score")).select(
         *[quoted(c) for c in group], "score", "p", "n")
-    return points if bins is None else binned_points(points, group, bins)
 
 
 def curve_areas(scored: DataFrame, group: Sequence[str], score: str = "score",
-                label: str = "target", bins: int | None = DEFAULT_BINS) -> DataFrame:
-    """ROC and PR areas per group; exact when ``bins`` is None, else down-sampled.
+                label: str = "target") -> DataFrame:
+    """ROC and PR areas per group, with every distinct score a point of the curve.
 
     Every group of ``scored`` gets a row; the ROC area is null when a class is missing
     among the non-NaN scores, the PR area when there is no positive.
     """
     df, g = _with_group(scored, group)
     counts = _scored_counts(df, g, score, None, label)
-    areas = _areas_from_points(_curve_points(counts, g, bins), g, bounded=bins is not None)
+    areas = _areas_from_points(_curve_points(counts, g), g)
     every = counts.select(*[quoted(c) for c in g]).distinct()
     out = every.join(areas, on=g, how="left")
     return out.drop("__group") if not group else out
 
 
 def evaluate(scored: DataFrame, group: Sequence[str], score: str = "score",
-             prediction: str = "prediction", label: str = "target",
-             bins: int | None = DEFAULT_BINS) -> DataFrame:
+             prediction: str = "prediction", label: str = "target") -> DataFrame:
     """All six metrics per group in long form: group columns, metric, value.
 
     One aggregate per group and score feeds both the curves and the confusion counts, so
@@ -259,7 +196,7 @@ def evaluate(scored: DataFrame, group: Sequence[str], score: str = "score",
     counts = _scored_counts(df, g, score, prediction, label)
     confusion = counts.groupBy(*[quoted(c) for c in g]).agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")])
-    areas = _areas_from_points(_curve_points(counts, g, bins), g, bounded=bins is not None)
+    areas = _areas_from_points(_curve_points(counts, g), g)
     wide = threshold_metrics(confusion, g).join(areas, on=g, how="left")
     names = {"areaUnderROC": "area_under_roc", "areaUnderPR": "area_under_pr",
              **{m: m for m in THRESHOLD_METRICS}}

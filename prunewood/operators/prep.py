@@ -91,7 +91,7 @@ def approx_medians(fit: DataFrame, cols: Sequence[str], relative_error: float =
 
 
 class _Target:
-    """One middle rank of one column, and the value window known to contain it."""
+    """One middle rank of one column, and the values between which it is known to lie."""
 
     def __init__(self, column: int, rank: int, size: int):
         self.column, self.rank, self.size = column, rank, size
@@ -102,9 +102,26 @@ class _Target:
         c = F.col(f"v{self.column}")
         cond = c.isNotNull()
         if self.low is not None:
-            cond = cond & (c >= self.low) & (c <= self.high)
+            cond = cond & (c > self.low)
+        if self.high is not None:
+            cond = cond & (c < self.high)
         return cond
 
+    def narrow(self, lo: float, hi: float, below: int, at_lo: int, between: int, at_hi: int) -> None:
+        """Go on with the part that holds the rank. A rank on ``lo`` or ``hi`` is settled, and
+        every other part leaves at least one of the two out, so each pass makes progress."""
+        if self.rank < below:
+            self.high, self.size = lo, below
+        elif self.rank < below + at_lo:
+            self.value = lo
+        elif self.rank < below + at_lo + between:
+            self.low, self.high, self.size, self.rank = lo, hi, between, self.rank - below - at_lo
+        elif self.rank < below + at_lo + between + at_hi:
+            self.value = hi
+        else:
+            left = below + at_lo + between + at_hi
+            self.low, self.size, self.rank = hi, self.size - left, self.rank - left
+
 
 def exact_medians(
     fit: DataFrame,
@@ -115,9 +132,9 @@ def exact_medians(
     """Exact medians, the mean of the two middle values for an even count.
 
     No task holds a whole column. Each middle rank is bracketed by an approximate quantile
-    pair, one aggregate counts the values below and inside the bracket, and the bracket is
-    narrowed until it holds at most ``collect_limit`` values, which are then collected and
-    indexed. Each narrowing divides the bracket by about ``accuracy / 6``, so a column of
+    pair, one aggregate counts the values below, at its ends and between, and the bracket is
+    narrowed until an end is the median or at most ``collect_limit`` values lie between, which
+    are then collected and indexed. Each narrowing divides the bracket by about ``accuracy / 6``, so a column of
     ``10**10`` values needs two rounds. All columns share every pass. A column with no value
     fills with 0.
     """
@@ -160,19 +177,14 @@ def _exact_medians(values: DataFrame, cols: Sequence[str], accuracy: int, collec
             ]).first()
             brackets = [(float(q[0]), float(q[1])) for q in qrow]
             crow = values.agg(*[
-                F.struct(
-                    F.count_if(t.inside() & (F.col(f"v{t.column}") < lo)),
-                    F.count_if(t.inside() & F.col(f"v{t.column}").between(lo, hi)))
+                F.struct(*[F.count_if(t.inside() & part) for part in (
+                    F.col(f"v{t.column}") < lo, F.col(f"v{t.column}") == lo,
+                    (F.col(f"v{t.column}") > lo) & (F.col(f"v{t.column}") < hi),
+                    (F.col(f"v{t.column}") == hi) & F.lit(lo < hi))])
                 for t, (lo, hi) in zip(large, brackets)
             ]).first()
             for t, (lo, hi), c in zip(large, brackets, crow):
-                below, inside = int(c[0]), int(c[1])
-                if not below <= t.rank < below + inside:
-                    continue  # the bracket missed; the next pass retries the same window
-                if lo == hi:
-                    t.value = lo
-                else:
-                    t.rank, t.low, t.high, t.size = t.rank - below, lo, hi, inside
+                t.narrow(lo, hi, *map(int, c))
         pending = [t for t in pending if t.value is None]
     medians = {c: 0.0 for c in cols}
     for i, c in enumerate(cols):

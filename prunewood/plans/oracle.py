@@ -203,7 +203,7 @@ WITH {TAGGED_ROWS_CTE}
 ASSEMBLED_FEATURES_SQL = f"""
 WITH {TAGGED_ROWS_CTE}
 SELECT epk_id, report_dt,
-       [COALESCE({_as_number('income_amt')}, {_exact_median('income_amt', 'clean')}),
+       [COALESCE({_as_number('income_amt')}, {_exact_median('income_amt', 'clean WHERE report_dt <= DATE ' + chr(39) + '2022-12-31' + chr(39))}),
         CAST(COALESCE(card_txn_qty, 0) AS DOUBLE),
         CAST(COALESCE(payroll_nflag, 0) AS DOUBLE)] AS features
 FROM clean
@@ -329,6 +329,22 @@ last AS (SELECT *, MAX("round") OVER (PARTITION BY run_id) AS last_round FROM ra
 SELECT run_id, "round", feature, importance, desc_rank::INT AS rank FROM last WHERE "round" = last_round
 """
 
+BEST_ROUND_SQL = """
+WITH best AS (
+  SELECT run_id, n_features, test_areaUnderROC FROM round_metrics
+  WHERE test_areaUnderROC IS NOT NULL AND NOT isnan(test_areaUnderROC)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY test_areaUnderROC DESC, n_features) = 1
+),
+logged AS (
+  SELECT run_id, n_features, "round", feature, ANY_VALUE(importance) AS importance
+  FROM importance_log GROUP BY run_id, n_features, "round", feature
+  QUALIFY "round" = MAX("round") OVER (PARTITION BY run_id, n_features)
+)
+SELECT run_id, n_features, test_areaUnderROC, feature, importance,
+       ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY importance DESC, feature)::INT AS rank
+FROM best JOIN logged USING (run_id, n_features)
+"""
+
 IMPORTANCE_HISTORY_SQL = """
 WITH rounds AS (
   SELECT run_id, "round", feature, ANY_VALUE(importance) AS importance

@@ -190,16 +190,11 @@ def forward_selection_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_model_path(spark: SparkSession, base: str) -> str:
-    """The latest loadable elimination model saved for this input; runs the job if none."""
+    """The latest elimination model saved for this input; runs the job if there is none."""
     report_folder, model_folder = _rfe_folders(spark, base)
     saved = sorted(n for n in writers.list_names(spark, model_folder) if n.startswith("model-rfe-"))
-    for name in reversed(saved):
-        path = f"{model_folder}/{name}"
-        try:
-            writers.load_model(path)
-            return path
-        except Exception:
-            continue
+    if saved:
+        return f"{model_folder}/{saved[-1]}"
     run = jobs.rfe_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"),
                                  report_folder=report_folder, model_folder=model_folder, k=1)
     return run.paths["model"]
@@ -269,12 +264,12 @@ def area_under_pr(spark, base):
 
 
 def area_under_roc_exact(spark, base):
-    return metrics.curve_areas(predictions(spark, base), PREDICTION_GROUP, bins=None).select(
+    return metrics.curve_areas(predictions(spark, base), PREDICTION_GROUP).select(
         *PREDICTION_GROUP, "area_under_roc")
 
 
 def area_under_pr_exact(spark, base):
-    return metrics.curve_areas(predictions(spark, base), PREDICTION_GROUP, bins=None).select(
+    return metrics.curve_areas(predictions(spark, base), PREDICTION_GROUP).select(
         *PREDICTION_GROUP, "area_under_pr")
 
 
@@ -315,12 +310,17 @@ def feature_importances(spark, base):
 
 
 def rfe_round(spark, base):
-    """Twelve train and test metrics of one elimination round on every candidate."""
+    """Twelve train and test metrics of one elimination round on every candidate.
+
+    The round's importances are written as a report under the shared folder.
+    """
     scorer, features, _ = _typed_forest(spark, base)
     try:
         record = scorer(features)
     finally:
         scorer.release()
+    writers.write_report_csv(forests.importance_frame(spark, record.importances),
+                             f"{shared_dir(spark).rstrip('/')}/reports", "rfe", run_timestamp(), "round-importances")
     return spark.createDataFrame(rfe.round_metric_rows(record),
                                  "n_features int, set string, metric string, value double")
 
@@ -338,7 +338,7 @@ def fit_balanced_forest(spark, base):
     named = prep.fit_named_prep(train, routed)
     w = weights.weight_values(train, LABEL)
     prepared = weights.with_sample_weight(named.transform(train, list(routed), keep=[*KEYS, LABEL]), LABEL, w)
-    prepared = forests.stable_layout(prepared, KEYS, forests.training_partitions(spark, train.count()))
+    prepared = forests.stable_layout(prepared, KEYS, forests.training_partitions(train.count()))
     cols = [f + prep.FILL_SUFFIX for f in routed]
     try:
         model = forests.fit_forest(prep.assembler(cols).transform(prepared), forests.BALANCED, LABEL)
@@ -414,7 +414,7 @@ def impute_constant(spark, base):
 def assemble_features(spark, base):
     """income_amt (exact median fill), card_txn_qty (0 fill), payroll_nflag (null as 0)."""
     rows = clean(spark, base)
-    median = prep.exact_medians(rows, ["income_amt"])["income_amt"]
+    median = prep.exact_medians(fit_rows(rows), ["income_amt"])["income_amt"]
     filled = rows.select(
         *KEYS,
         F.coalesce(prep.as_number(rows, "income_amt"), F.lit(median)).alias("income_amt"),
@@ -452,6 +452,20 @@ def importance_history(spark, base):
     return reports.importance_history(importance_rounds(spark, base))
 
 
+def best_round_features(spark, base):
+    """Features of each run's best round on held-out rows."""
+    return elimination.best_round_features(load_table(spark, base, "round_metrics"), importance_rounds(spark, base))
+
+
+def rfe_metric_report_csv(spark, base):
+    """Run recursive elimination with its defaults and read its metric report back."""
+    folder = run_dir(spark, "rfe")
+    run = jobs.rfe_selection_job(spark, snapshots(spark, base), folder, report_folder=f"{folder}/reports",
+                                 model_folder=f"{folder}/models", k=1)
+    return writers.read_report_csv(spark, run.paths["metrics"],
+                                   "n_features int, set string, metric string, value double")
+
+
 def metric_history(spark, base):
     return reports.metric_history(load_table(spark, base, "round_metrics"))
 

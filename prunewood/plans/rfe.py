@@ -82,13 +82,12 @@ class ForestRounds:
 
     def __init__(self, train: DataFrame, test: DataFrame, keys: Sequence[str], label: str,
                  features: Sequence[str], params: forests.ForestParams,
-                 weight: str = "sample_weight", bins: int | None = None):
-        self.keys, self.label, self.params, self.weight, self.bins = list(keys), label, params, weight, bins
+                 weight: str = "sample_weight"):
+        self.keys, self.label, self.params, self.weight = list(keys), label, params, weight
         self.prep = prep.fit_typed_prep(train, features)
         keep = [*self.keys, label]
         cols = self.prep.vector_columns(features)
-        spark = train.sparkSession
-        parts = forests.training_partitions(spark, train.count())
+        parts = forests.training_partitions(train.count())
         layout_train = forests.stable_layout(train, keys, parts)
         self.train = self.prep.model.transform(layout_train).select(
             *[quoted(c) for c in [*keep, weight, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,7 +113,7 @@ class ForestRounds:
         both = scored[0].unionByName(scored[1]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             values = {(r["set"], r["metric"]): r["value"]
-                      for r in metrics.evaluate(both, ["set"], bins=self.bins).collect()}
+                      for r in metrics.evaluate(both, ["set"]).collect()}
         finally:
             both.unpersist()
         LOG.info("round of %d features: fit %.1f s, evaluation %.1f s", len(features),

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prunewood.sources.writers import list_names
+
 DEFAULT_KEYS = ("epk_id", "report_dt")
 DEFAULT_LABEL = "target"
 
@@ -36,10 +38,13 @@ def read_feature_parquet(
 ) -> DataFrame:
     """Read a Parquet feature table; keys first in the given order, then the label.
 
-    The other columns follow in file order. A missing key or label column is an error that
-    names it, raised from the footer schema before any row is read.
+    The other columns follow in file order, then those that only sub-folder names hold
+    (``report_dt=2023-12-31``). Without such names, files of nested folders count as well. A
+    missing key or label column is an error that names it, raised from the schema before any
+    row is read.
     """
-    df = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    partitioned = any("=" in name for name in list_names(spark, path))
+    df = spark.read.option("recursiveFileLookup", str(not partitioned).lower()).parquet(path)
     return require_columns(df, keys, label)
 
 

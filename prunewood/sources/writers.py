@@ -46,8 +46,8 @@ def write_selected_table(
     """Replace the catalog table ``name`` with keys, label and ``features`` of ``df``.
 
     Values are written raw (no fill). The rows are first written to a staging table, and
-    only once that write has succeeded is the old table dropped and the staging table
-    renamed, so a failed write leaves the old table intact. With ``location`` the table's
+    only once that write has succeeded is the old table moved aside, the staging table given
+    its name and the old one dropped, so a failure at any point leaves the old rows. With ``location`` the table's
     files go to a new folder under it (an external table), so replacing the table never
     deletes the files of the old one. Writing a table that ``df``
     itself reads from, or naming a feature ``df`` lacks, fails before anything is written.
@@ -68,8 +68,11 @@ def write_selected_table(
     if location:
         writer = writer.option("path", f"{location.rstrip('/')}/{staging}")
     writer.saveAsTable(staging, mode="error")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    old = f"{name}__old_{uuid.uuid4().hex[:12]}"
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
     return spark.read.table(name)
 
 

@@ -152,3 +152,22 @@ def test_forward_job_writes_pick_report(spark, tmp_path):
     assert [line.split(",")[0] for line in lines[1:]] == [p.feature for p in picks]
     with pytest.raises(ValueError):
         jobs.forward_selection_job(spark, df, str(tmp_path / "w2"), subsample=601, k=1, params=SMALL)
+
+
+def test_training_partitions_follow_the_rows_alone():
+    assert [forests.training_partitions(n) for n in (0, 1, 25_001, 10**6, 10**7, 10**9)] == [1, 1, 2, 40, 64, 1000]
+
+
+def test_only_failed_fits_are_skipped():
+    from pyspark.errors import IllegalArgumentException
+
+    def score(features):
+        if features[-1] == "b":
+            raise IllegalArgumentException("one class only")
+        if features[-1] == "c":
+            raise KeyError("typo")
+        return 0.5
+    scores = sfs.score_all([], ["a", "b"], score)
+    assert scores["a"] == 0.5 and scores["b"] != scores["b"]
+    with pytest.raises(KeyError):
+        sfs.score_all([], ["a", "c"], score)

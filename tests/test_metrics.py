@@ -20,7 +20,7 @@ def values(df):
 
 
 def test_hand_case(spark):
-    got = values(metrics.evaluate(scored(spark, HAND), [], bins=None))
+    got = values(metrics.evaluate(scored(spark, HAND), []))
     assert got == pytest.approx({"areaUnderROC": 0.78125, "areaUnderPR": 0.79375, "accuracy": 0.625,
                                  "precisionByLabel": 0.6, "recallByLabel": 0.75,
                                  "fMeasureByLabel": 2 / 3})
@@ -40,36 +40,28 @@ def test_missing_class_gives_null_areas_and_zero_recall(spark):
 
 def test_nan_scores_are_left_out_of_areas(spark):
     with_nan = HAND + [(math.nan, 1), (math.nan, 0)]
-    got = values(metrics.evaluate(scored(spark, with_nan), [], bins=None))
+    got = values(metrics.evaluate(scored(spark, with_nan), []))
     assert got["areaUnderROC"] == pytest.approx(0.78125)
     assert got["accuracy"] == pytest.approx(6 / 10)
 
 
-def test_binned_areas_stay_within_bound(spark):
-    rows = [(((i * 2654435761) % 100003) / 100003.0, 1 if (i * 7) % 10 < 3 else 0) for i in range(6000)]
-    rows += [(((i * 40503) % 997) / 997.0, 1) for i in range(1500)]
-    df = spark.createDataFrame(rows, "score double, target int")
-    exact = metrics.curve_areas(df, [], bins=None).first()
-    binned = metrics.curve_areas(df, [], bins=1000).first()
-    p = sum(r[1] for r in rows)
-    bound = len(rows) / (2000 * max(p, len(rows) - p))
-    assert abs(exact.area_under_roc - binned.area_under_roc) <= bound
-    assert abs(exact.area_under_pr - binned.area_under_pr) <= 0.01
-    few = metrics.curve_areas(scored(spark, HAND), [], bins=1000).first()
-    assert few.area_under_roc == pytest.approx(0.78125)
+def test_few_positives_on_top_of_many_scores(spark):
+    df = spark.range(20_000).selectExpr("id / 20000 score", "cast(id >= 19995 as int) target")
+    areas = metrics.curve_areas(df, []).first()
+    assert (areas.area_under_roc, areas.area_under_pr) == pytest.approx((1.0, 1.0))
 
 
 def test_grouped_areas_match_ungrouped(spark):
     rows = [(g, s, y) for g in ("a", "b") for s, y in HAND]
     df = spark.createDataFrame(rows, "g string, score double, target int")
-    got = {r.g: r.area_under_roc for r in metrics.curve_areas(df, ["g"], bins=None).collect()}
+    got = {r.g: r.area_under_roc for r in metrics.curve_areas(df, ["g"]).collect()}
     assert got == pytest.approx({"a": 0.78125, "b": 0.78125})
 
 
 def test_threshold_metrics_agree_with_mllib(spark):
     rows = [(((i * 37) % 101) / 100.0, 1 if (i * 13) % 7 < 3 else 0) for i in range(300)]
     df = scored(spark, rows, cut=0.5)
-    ours = values(metrics.evaluate(df, [], bins=None))
+    ours = values(metrics.evaluate(df, []))
     with_vec = df.withColumn("target_d", F.col("target").cast("double"))
     ev = MulticlassClassificationEvaluator(predictionCol="prediction", labelCol="target_d", metricLabel=1.0)
     for name in ("accuracy", "precisionByLabel", "recallByLabel", "fMeasureByLabel"):
@@ -80,11 +72,13 @@ def test_threshold_metrics_agree_with_mllib(spark):
     assert ours["areaUnderPR"] == pytest.approx(bev.setMetricName("areaUnderPR").evaluate(raw))
 
 
-def test_bucketed_running_sums_equal_one_window(spark):
+def test_running_sums_over_buckets(spark):
     rows = [(g, float((i * 7919) % 1009), i % 3, (i * 5) % 4) for g in ("a", "b") for i in range(3000)]
     counts = spark.createDataFrame(rows, "g string, score double, p long, n long").dropDuplicates(["g", "score"])
-    one = {(r.g, r.score): (r.cum_p, r.cum_n, r.all_p) for r in
-           metrics.cumulative_counts(counts, ["g"]).collect()}
-    two = {(r.g, r.score): (r.cum_p, r.cum_n, r.all_p) for r in
-           metrics.cumulative_counts(counts, ["g"], buckets=16, single_window_rows=10).collect()}
-    assert one == two
+    got = {(r.g, r.score): (r.cum_p, r.cum_n, r.all_p) for r in
+           metrics.cumulative_counts(counts, ["g"], buckets=16).collect()}
+    expected, sums = {}, {}
+    for r in sorted(counts.collect(), key=lambda r: -r.score):
+        p, n = sums.get(r.g, (0, 0))
+        sums[r.g] = expected[r.g, r.score] = p + r.p, n + r.n
+    assert got == {k: (*v, sums[k[0]][0]) for k, v in expected.items()}

@@ -49,6 +49,18 @@ def test_exact_median_with_heavy_ties(spark):
     assert prep.exact_medians(df, ["x"], collect_limit=100)["x"] == 5.0
 
 
+@pytest.mark.parametrize("values", [
+    [0.0] * 3000 + [1.0] * 3000,
+    [0.0] * 3000 + [float(i) for i in range(1, 3001)],
+    [float(-i) for i in range(1, 3001)] + [0.0] * 3001,
+])
+def test_exact_median_at_the_edge_of_a_heavy_value(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    s = sorted(values)
+    expected = (s[(len(s) - 1) // 2] + s[len(s) // 2]) / 2
+    assert prep.exact_medians(df, ["x"], collect_limit=100)["x"] == expected
+
+
 def test_all_missing_column_fills_with_zero(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0)], "x double, y double")
     assert prep.exact_medians(df, ["x", "y"]) == {"x": 0.0, "y": 1.5}

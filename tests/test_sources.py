@@ -79,3 +79,21 @@ def test_one_selection_report_per_run(spark, tmp_path):
     assert len(parts) == 1
     with open(os.path.join(folder, "run_id=1", parts[0])) as fh:
         assert fh.read().splitlines() == ["feature,f1", "a,0.4", "b,0.5"]
+
+
+def test_partitioned_parquet_keeps_every_column_and_row(spark, tmp_path):
+    import datetime
+    rows = [(i, datetime.date(2023, 1 + i % 3, 28), i % 2, None if i % 5 == 0 else i % 2, f"s{i}") for i in range(30)]
+    df = spark.createDataFrame(rows, "epk_id bigint, report_dt date, target int, payroll_nflag int, segment string")
+    df.write.partitionBy("report_dt", "payroll_nflag").parquet(str(tmp_path / "parts"))
+    back = readers.read_feature_parquet(spark, str(tmp_path / "parts"))
+    assert back.columns[:3] == ["epk_id", "report_dt", "target"]
+    assert dict(back.dtypes) == dict(df.dtypes)
+    assert sorted(map(str, back.select(df.columns).collect())) == sorted(map(str, df.collect()))
+
+
+def test_files_of_nested_plain_folders_are_read(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2, 0)], "epk_id bigint, report_dt int, target int")
+    for name in ("a", "b"):
+        df.write.parquet(str(tmp_path / "nested" / name))
+    assert readers.read_feature_parquet(spark, str(tmp_path / "nested")).count() == 2
