@@ -124,11 +124,11 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: flo
     place = F.xxhash64("vec_id")
     data = (placed.join(links, "cell").filter("distance >= from_distance")
             .withColumn("query_block", F.explode(F.sequence(F.lit(0), (F.col("query_blocks") - 1).cast("int"))))
-            .select("query_cell", "query_block", F.pmod(place, "data_blocks").cast("int").alias("data_block"),
+            .select(F.col("query_cell").cast("int"), "query_block", F.pmod(place, "data_blocks").cast("int").alias("data_block"),
                     "vec_id", "cells"))
     asked = (queries.withColumnRenamed("cell", "query_cell").join(blocks, "query_cell")
              .withColumn("data_block", F.explode(F.sequence(F.lit(0), (F.col("data_blocks") - 1).cast("int"))))
-             .select("query_cell", F.pmod(place, "query_blocks").cast("int").alias("query_block"), "data_block",
+             .select(F.col("query_cell").cast("int"), F.pmod(place, "query_blocks").cast("int").alias("query_block"), "data_block",
                      F.col("vec_id").alias("query_id"), F.col("cells").alias("query_cells")))
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

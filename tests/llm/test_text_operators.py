@@ -86,6 +86,11 @@ def test_nearest_vectors_match_brute_force(spark):
     expected = {(q, k + 1, i, int(cells[q] @ cells[i])) for q in cells if q % 50 == 0
                 for k, i in enumerate(sorted(cells.keys() - {q}, key=lambda i: (-int(cells[q] @ cells[i]), i))[:5])}
     assert set(map(tuple, nearest.top_inner_products(table, "vec_id % 50 = 0").collect())) == expected
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the sides must meet in many partitions too
+    try:
+        assert set(map(tuple, nearest.top_inner_products(table, "vec_id % 50 = 0").collect())) == expected
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     few = nearest.top_inner_products(table.filter("vec_id in (0, 50)"), "vec_id % 50 = 0").collect()
     assert len(few) == 2
     assert nearest.top_inner_products(table.limit(0), "vec_id % 50 = 0").count() == 0
