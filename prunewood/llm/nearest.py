@@ -3,8 +3,9 @@
 Pivots divide the space into cells. Vectors join the cell of their nearest pivot, and each cell
 is summed up by its radius and by how many vectors lie within each of a few rings. From these
 summaries alone every query gets a lower bound of its k-th best score and an upper bound of what
-a vector can score at a given distance from its pivot. A vector is copied to the queries of a
-cell only if it may beat their bounds; the scores are then computed block against block.
+a vector can score at a given distance from its pivot. Neighbouring cells share a group of queries,
+and a vector is copied to a group only if it may beat the bounds there; the scores are then computed
+block against block.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from prunewood.llm.tables import saved
 
 PIVOTS = 64
-QUERY_BLOCK = 512
-DATA_BLOCK = 16384
+QUERY_BLOCK = 4096
+DATA_BLOCK = 4096
+SCORED_AT_ONCE = 512  # queries of a block whose scores are in memory together
 
 
 def usable_vectors(vectors: DataFrame, scale: float) -> DataFrame:
@@ -54,6 +56,23 @@ def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
                      for q in queries], np.int64)
 
 
+def group_cells(pivots: np.ndarray, queries: dict[int, int], size: int) -> dict[int, int]:
+    """A group for each cell with queries: neighbours share one that holds up to ``size`` queries.
+
+    A cell with more queries than that has a group of its own.
+    """
+    left, group_of, group, held = set(queries), {}, 0, 0
+    cell = min(left, default=None)
+    while left:
+        cell = min(left, key=lambda c: (((pivots[c] - pivots[cell]) ** 2).sum(), c))
+        left.remove(cell)
+        if held and held + queries[cell] > size:
+            group, held = group + 1, 0
+        group_of[cell] = group
+        held += queries[cell]
+    return group_of
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: float = 256.0) -> DataFrame:
     """The k vectors with the highest inner product for every query vector, itself left out.
 
@@ -114,38 +133,43 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5, scale: flo
     if wanted.empty:
         return spark.createDataFrame([], schema)
     counts = {r["cell"]: r["n"] for r in queries.groupBy("cell").agg(F.count("*").alias("n")).collect()}
-    wanted["query_blocks"] = [-(-counts[c] // QUERY_BLOCK) for c in wanted["query_cell"]]
-    reached = wanted.groupby("query_cell")["cell"].agg(lambda c: sizes[c].sum())
-    wanted["data_blocks"] = [int(-(-reached[c] // DATA_BLOCK)) for c in wanted["query_cell"]]
+    group_of = group_cells(pivots, counts, QUERY_BLOCK)
+    wanted["group"] = wanted["query_cell"].map(group_of)
+    wanted = wanted.groupby(["group", "cell"], as_index=False)["from_distance"].min()
+    asking = pd.DataFrame({"query_cell": list(group_of), "group": list(group_of.values()), "n": [counts[c] for c in group_of]})
+    asking["query_blocks"] = -(-asking.groupby("group")["n"].transform("sum") // QUERY_BLOCK)
+    reached = wanted.groupby("group")["cell"].agg(lambda c: sizes[c].sum())
+    asking["data_blocks"] = -(-asking["group"].map(reached) // DATA_BLOCK)
+    wanted = wanted.merge(asking[["group", "query_blocks", "data_blocks"]].drop_duplicates(), "inner", "group")
     links = F.broadcast(spark.createDataFrame(wanted))  # at most PIVOTS squared rows
-    blocks = F.broadcast(spark.createDataFrame(
-        wanted[["query_cell", "query_blocks", "data_blocks"]].drop_duplicates()))
+    groups = F.broadcast(spark.createDataFrame(asking.drop(columns="n")))  # at most PIVOTS rows
 
     place = F.xxhash64("vec_id")
     data = (placed.join(links, "cell").filter("distance >= from_distance")
             .withColumn("query_block", F.explode(F.sequence(F.lit(0), (F.col("query_blocks") - 1).cast("int"))))
-            .select(F.col("query_cell").cast("int"), "query_block", F.pmod(place, "data_blocks").cast("int").alias("data_block"),
-                    "vec_id", "cells"))
-    asked = (queries.withColumnRenamed("cell", "query_cell").join(blocks, "query_cell")
+            .select("group", "query_block", F.pmod(place, "data_blocks").cast("int").alias("data_block"), "vec_id", "cells"))
+    asked = (queries.join(groups, F.col("cell") == F.col("query_cell"))
              .withColumn("data_block", F.explode(F.sequence(F.lit(0), (F.col("data_blocks") - 1).cast("int"))))
-             .select(F.col("query_cell").cast("int"), F.pmod(place, "query_blocks").cast("int").alias("query_block"), "data_block",
+             .select("group", F.pmod(place, "query_blocks").cast("int").alias("query_block"), "data_block",
                      F.col("vec_id").alias("query_id"), F.col("cells").alias("query_cells")))
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         rows = []
         if len(left) and len(right):
             right = right.sort_values("vec_id", kind="stable")
-            ids = right["vec_id"].to_numpy()
-            for query, scores in zip(left["query_id"], _scores(_matrix(left["query_cells"], width), _matrix(right["cells"], width))):
-                other = np.flatnonzero(ids != query)
-                kept = scores[other]
-                if len(kept) > k:  # all that reach the k-th score, then the smaller ids
-                    other = other[kept >= np.partition(kept, len(kept) - k)[len(kept) - k]]
-                best = other[np.argsort(-scores[other], kind="stable")[:k]]
-                rows += [(query, ids[b], scores[b]) for b in best]
+            ids, stored = right["vec_id"].to_numpy(), _matrix(right["cells"], width)
+            for start in range(0, len(left), SCORED_AT_ONCE):
+                part = left.iloc[start:start + SCORED_AT_ONCE]
+                for query, scores in zip(part["query_id"], _scores(_matrix(part["query_cells"], width), stored)):
+                    other = np.flatnonzero(ids != query)
+                    kept = scores[other]
+                    if len(kept) > k:  # all that reach the k-th score, then the smaller ids
+                        other = other[kept >= np.partition(kept, len(kept) - k)[len(kept) - k]]
+                    best = other[np.argsort(-scores[other], kind="stable")[:k]]
+                    rows += [(query, ids[b], scores[b]) for b in best]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    keys = ["query_cell", "query_block", "data_block"]
+    keys = ["group", "query_block", "data_block"]
     found = asked.groupBy(keys).cogroup(data.groupBy(keys)).applyInPandas(
         solve, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
