@@ -39,6 +39,9 @@ BALANCED = ForestParams(num_trees=100, max_depth=30, max_bins=32, min_instances_
                         max_memory_mb=1024)
 
 
+# A forest without a depth limit grows with its training rows, and the Spark driver holds it.
+MAX_BALANCED_ROWS = 200_000
+
 ROWS_PER_TRAINING_PARTITION = 25_000
 FEW_PARTITIONS = 64
 MAX_ROWS_PER_PARTITION = 1_000_000

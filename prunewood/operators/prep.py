@@ -25,12 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prunewood.functions import quoted
+from prunewood.session import run_dir
 
 INDEX_SUFFIX = "__index"
 FILL_SUFFIX = "__fill"
 NUMBER_SUFFIX = "__number"
 CODE_SUFFIX = "__code"
 
+# Fitted preparations carry their string values in the model, so their number is bounded.
+MAX_LABELS = 100_000
+
 
 # ---------------------------------------------------------------- missing values
 
@@ -203,6 +207,26 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])).alias("e")).select("e.column", "e.value")
 
 
+def _places(values: DataFrame, *order: Column) -> DataFrame:
+    """Add ``place``, each value's 0-based place within its column, and ``m``, the column's values.
+
+    A distributed sort puts the values in order. The sorted rows are written, so that their
+    partitions stay as they are, and numbered there; a table of one row per column and
+    partition then says how many values lie in the partitions before.
+    """
+    path = run_dir(values.sparkSession, "sorted-values")
+    (values.repartitionByRange(F.col("column"), *order).sortWithinPartitions(F.col("column"), *order)
+     .withColumn("__id", F.monotonically_increasing_id()).write.parquet(path))
+    rows = values.sparkSession.read.parquet(path).withColumn("__part", F.shiftright("__id", 33))
+    column = Window.partitionBy("column")
+    before = column.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("column", "__part").agg(F.min("__id").alias("__first"), F.count("*").alias("__n")).select(
+        "column", "__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
+        F.sum("__n").over(column).alias("m"))
+    return rows.join(F.broadcast(starts), ["column", "__part"]).withColumn(
+        "place", (F.col("__before") + F.col("__id") - F.col("__first")).cast("int"))
+
+
 def frequency_index(fit: DataFrame, apply: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency index of each string column, learned on ``fit``, listed for ``apply``.
 
@@ -213,10 +237,7 @@ def frequency_index(fit: DataFrame, apply: DataFrame, cols: Sequence[str]) -> Da
     """
     counts = (_long_values(fit, cols).filter(F.col("value").isNotNull())
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    order = Window.partitionBy("column").orderBy(F.desc("n"), F.asc("value"))
-    ranked = counts.select("column", "value",
-                           (F.row_number().over(order) - 1).cast("int").alias("index"),
-                           F.count(F.lit(1)).over(Window.partitionBy("column")).alias("m"))
+    ranked = _places(counts, F.desc("n"), F.asc("value")).select("column", "value", F.col("place").alias("index"), "m")
     return _listing(apply, cols, ranked, "index", unseen=None, missing=None)
 
 
@@ -227,10 +248,7 @@ def ordinal_codes(fit: DataFrame, apply: DataFrame, cols: Sequence[str]) -> Data
     fit rows gets -1 and null always -2. Output: column, value, code.
     """
     distinct = _long_values(fit, cols).filter(F.col("value").isNotNull()).distinct()
-    order = Window.partitionBy("column").orderBy(F.asc("value"))
-    ranked = distinct.select("column", "value",
-                             (F.row_number().over(order) - 1).cast("int").alias("code"),
-                             F.lit(0).alias("m"))
+    ranked = _places(distinct, F.asc("value")).select("column", "value", F.col("place").alias("code"), "m")
     return _listing(apply, cols, ranked, "code", unseen=-1, missing=-2)
 
 
@@ -277,6 +295,19 @@ def require_bins(df: DataFrame, cols: Sequence[str], max_bins: int) -> None:
         raise ValueError(f"string feature(s) need more than {max_bins} bins: {', '.join(bad)}")
 
 
+def require_labels(fit: DataFrame, cols: Sequence[str], limit: int = MAX_LABELS) -> None:
+    """Stop before string values are brought together when a column has too many of them.
+
+    The counts are estimates with a relative error of about 5 %, from one aggregate.
+    """
+    if not cols:
+        return
+    counts = fit.agg(*[F.approx_count_distinct(quoted(c)) for c in cols]).first()
+    bad = [f"{c} (about {n} values)" for c, n in zip(cols, counts) if n > limit]
+    if bad:
+        raise ValueError(f"string feature(s) with more than {limit} values: {', '.join(bad)}")
+
+
 # ---------------------------------------------------------------- vectors
 
 def checked_value(name: str, value: Column) -> Column:
@@ -335,6 +366,7 @@ def _fit_typed_prep(fit: DataFrame, features: Sequence[str], relative_error: flo
     schema = fit.schema
     strings = [f for f in features if isinstance(schema[f].dataType, T.StringType)]
     numbers = [f for f in features if f not in set(strings)]
+    require_labels(fit, strings)
     casts = []
     number_inputs = {}
     for f in numbers:
@@ -436,6 +468,7 @@ def _fit_named_prep(fit: DataFrame, treatments: dict[str, str]) -> NamedPrep:
     medians = exact_medians(fit, [f for f, t in treatments.items() if t == "median"])
     strings = [f for f, t in treatments.items() if t == "ordinal"]
     indexer = None
+    require_labels(fit, strings)
     if strings:
         indexer = StringIndexer(
             inputCols=strings, outputCols=[f + CODE_SUFFIX for f in strings],

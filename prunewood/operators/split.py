@@ -184,6 +184,11 @@ def subsample(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> Dat
     return below.unionByName(edge).drop("__h", "__b")
 
 
+def at_most(df: DataFrame, keys: Sequence[str], n: int, rows: int, seed: int = 42) -> DataFrame:
+    """``df``, whose row count is ``rows``, or its exact uniform subsample if it has over ``n`` rows."""
+    return df if rows <= n else subsample(df, keys, n, seed)
+
+
 def sample_folds(df, keys, label, n: int, folds: int = 5, seed: int = 42) -> DataFrame:
     """Key, label and fold of one uniform sample of ``n`` rows cut into stratified folds."""
     sample = subsample(df.select(*[quoted(c) for c in [*keys, label]]), keys, n, seed)

@@ -111,6 +111,7 @@ def _typed_forest(spark: SparkSession, base: str, params=forests.ForestParams())
     w = weights.weight_values(train, LABEL)
     features = _candidates(rows)
     try:
+        prep.require_bins(rows, _candidates(rows, "string"), params.max_bins)
         scorer = rfe.ForestRounds(weights.with_sample_weight(train, LABEL, w), test, KEYS, LABEL,
                                   features, params)
     finally:
@@ -330,15 +331,21 @@ def _routed(df: DataFrame) -> dict[str, str]:
 
 
 def fit_balanced_forest(spark, base):
-    """Per-tree summary of the balanced forest trained on the rows outside fold 0."""
+    """Per-tree summary of the balanced forest trained on the rows outside fold 0.
+
+    Beyond ``forests.MAX_BALANCED_ROWS`` rows, the forest is fitted on a uniform sample of them.
+    """
     rows = clean(spark, base)
     routed = _routed(rows)
     folded = split.with_folds(rows.select(*KEYS, LABEL, *routed), KEYS, LABEL, 5, SEED).cache()
     train = folded.filter(F.col("fold") != 0)
     named = prep.fit_named_prep(train, routed)
     w = weights.weight_values(train, LABEL)
-    prepared = weights.with_sample_weight(named.transform(train, list(routed), keep=[*KEYS, LABEL]), LABEL, w)
-    prepared = forests.stable_layout(prepared, KEYS, forests.training_partitions(train.count()))
+    n = train.count()
+    chosen = split.at_most(train, KEYS, forests.MAX_BALANCED_ROWS, n, SEED)
+    prepared = weights.with_sample_weight(named.transform(chosen, list(routed), keep=[*KEYS, LABEL]), LABEL, w)
+    prepared = forests.stable_layout(
+        prepared, KEYS, forests.training_partitions(min(n, forests.MAX_BALANCED_ROWS)))
     cols = [f + prep.FILL_SUFFIX for f in routed]
     try:
         model = forests.fit_forest(prep.assembler(cols).transform(prepared), forests.BALANCED, LABEL)

@@ -82,6 +82,18 @@ def test_cross_validated_f1_finds_signal(spark):
     assert len(folds) == 3 and all(0.0 <= f <= 1.0 for f in folds)
 
 
+def test_balanced_forests_train_on_a_bounded_sample(spark):
+    df = planted(spark, 800)
+    folded = split.with_folds(df, KEYS, "target", 4, seed=2).cache()
+    scorer = sfs.CrossValidatedF1(folded, KEYS, "target", {"signal_amt": "median"}, SMALL, max_rows=300)
+    try:
+        assert [train.count() for _, train, _ in scorer.parts] == [300] * 4
+        assert sum(test.count() for _, _, test in scorer.parts) == 800
+        assert scorer(["signal_amt"]) > 0.5
+    finally:
+        scorer.release()
+
+
 def test_rfe_job_end_to_end_and_saved_model_scores_raw_rows(spark, tmp_path):
     df = planted(spark, 900)
     # made-up dirty rows: a copy, a null key and a bad label

@@ -38,3 +38,10 @@ def test_rfe_round_laws(spark, sf001):
     assert len(rows) == 12
     assert {r.n_features for r in rows} == {19}
     assert all(0.0 <= r.value <= 1.0 for r in rows)
+
+
+def test_balanced_forest_query_on_a_sample(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(q.forests, "MAX_BALANCED_ROWS", 100)
+    trees = q.fit_balanced_forest(spark, sf0001).collect()
+    assert len(trees) == 100
+    assert all(t.depth <= 30 and 1 <= t.nodes <= 2 * 100 // 5 for t in trees)

@@ -16,6 +16,27 @@ def test_frequency_index_and_ordinal_hand_case(spark):
     assert codes == {"a": 0, "b": 1, "c": 2, "z": -1, None: -2}
 
 
+def test_ranks_of_many_values_come_from_a_distributed_sort(spark):
+    values = [f"v{i:05d}" for i in range(3000) for _ in range(1 + i % 3)]
+    df = spark.createDataFrame([(v, v[-1]) for v in values], "x string, y string").repartition(7)
+    codes = {(r.column, r.value): r.code for r in prep.ordinal_codes(df, df, ["x", "y"]).collect()}
+    freq = {(r.column, r.value): r["index"] for r in prep.frequency_index(df, df, ["x", "y"]).collect()}
+    for name, column in (("x", values), ("y", [v[-1] for v in values])):
+        distinct = sorted(set(column))
+        assert [codes[name, v] for v in distinct] == list(range(len(distinct)))
+        common = sorted(distinct, key=lambda v: (-column.count(v), v)) if name == "y" else sorted(
+            distinct, key=lambda v: (-(1 + int(v[1:]) % 3), v))
+        assert [freq[name, v] for v in common] == list(range(len(common)))
+        assert codes[name, None] == -2 and freq[name, None] == len(distinct)
+
+
+def test_too_many_string_values_stop_a_fit(spark):
+    df = spark.createDataFrame([(str(i),) for i in range(50)], "s string")
+    with pytest.raises(ValueError, match="s \\(about"):
+        prep.require_labels(df, ["s"], limit=20)
+    prep.require_labels(df, ["s"])
+
+
 def test_frequency_index_matches_string_indexer(spark):
     fit = spark.createDataFrame([(v,) for v in "bbccaad"] + [(None,)], "x string")
     fitted = prep.fit_typed_prep(fit, ["x"])
