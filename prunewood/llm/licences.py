@@ -97,6 +97,18 @@ class NoticeModel:
         return family, chance[np.arange(len(rows)), family], match
 
 
+def _ordinary_paragraphs(docs: DataFrame, model: NoticeModel) -> list[np.ndarray]:
+    """The known features of the paragraphs of ``CORPUS_EXAMPLES`` whole documents, each set once."""
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(model.known(batch.column("text"))[1], pa.list_(pa.int64()))], ["known"])
+
+    chosen = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CORPUS_EXAMPLES)
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+             .mapInArrow(known, "known array<long>").distinct().collect())
+    return [np.array(features, np.int64) for features in sorted(row["known"] for row in found)]
+
+
 def fit_notice_model(docs: DataFrame) -> NoticeModel:
     """Train on the known notices and on paragraphs of ``CORPUS_EXAMPLES`` documents, chosen by id hash."""
     families = sorted(NOTICES)
@@ -117,13 +129,10 @@ def fit_notice_model(docs: DataFrame) -> NoticeModel:
             strange = [f"x{w}" for w in random.randint(0, 1000, random.randint(0, 12))]
             texts += [" ".join([*strange, *words[start:start + length]]), " ".join([*random.permutation(words), *strange])]
             labels += [family, -1]
-    ordinary = docs.select("doc_id", "text").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(CORPUS_EXAMPLES)
-    for row in ordinary.select(F.substring("text", 1, 20_000).alias("text")).collect():
-        lines = row["text"].split("\n")
-        texts += lines
-        labels += [-2] * len(lines)
     chosen, rows, _ = model.known(pa.array(texts))
-    label = np.array(labels)[chosen]
+    ordinary = _ordinary_paragraphs(docs, model)
+    rows += ordinary
+    label = np.r_[np.array(labels)[chosen], np.full(len(ordinary), -2)]
     # a corpus paragraph that has a notice in it is no example of an ordinary one
     covered = np.array([(own[:, row].sum(1) / own.sum(1)).max() for row in rows])
     data = SparseRows(rows, len(vocabulary)).take((label > -2) | (covered < MATCH))
