@@ -26,7 +26,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prunewood.operators import elimination, forest as forests, prep, reports, schema, split, validation, weights
+from prunewood.operators import (
+    elimination, forest as forests, metrics, prep, reports, schema, split, validation, weights,
+)
 from prunewood.plans import rfe, sfs
 from prunewood.session import TIMESTAMP_FORMAT
 from prunewood.sources import writers
@@ -213,3 +215,33 @@ def score_with_model(model: PipelineModel, rows: DataFrame, keys: Sequence[str]
     """Score raw rows with a saved selection model: keys, class-1 probability, prediction."""
     out = model.transform(rows)
     return out.select(*keys, forests.class1_score().alias("probability"), F.col("prediction"))
+
+
+def out_of_time_job(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    work: str,
+    until: datetime.date,
+    k: int = 3,
+    params: forests.ForestParams = forests.ForestParams(),
+    keys: Sequence[str] = KEYS,
+    date: str = "report_dt",
+    label: str = LABEL,
+) -> DataFrame:
+    """Select features and fit on snapshots up to ``until``, then measure each later month.
+
+    Returns month (its first day), n_rows, metric and value: six metrics for every month with
+    clean rows. ``date`` is one of the keys, so both periods are validated by themselves and no
+    later row can touch the features or the model. An area is null if a month lacks a class.
+    """
+    folder = work.rstrip("/")
+    past = snapshots.filter(F.col(date) <= F.lit(until))
+    run = rfe_selection_job(spark, past, f"{folder}/past", k=k, params=params, keys=keys, label=label)
+    future = validation.clean_rows(snapshots.filter(F.col(date) > F.lit(until)), list(keys), label)
+    scored = run.rounds[-1].model.transform(future).select(
+        F.trunc(date, "month").alias("month"), label, forests.class1_score().alias("score"), "prediction")
+    scored.write.parquet(f"{folder}/scored", mode="error")
+    scored = spark.read.parquet(f"{folder}/scored")
+    months = scored.groupBy("month").agg(F.count("*").alias("n_rows"))
+    return (metrics.evaluate(scored, ["month"], label=label).join(months, "month")
+            .select("month", "n_rows", "metric", "value"))

@@ -1,10 +1,10 @@
 """Named table-level queries: each takes a session and a folder of Parquet tables.
 
-The folder holds ``feature_snapshots`` (the wide labelled table), ``predictions`` (scored
-rows of evaluated models), ``importance_log`` and ``round_metrics`` (logs of elimination
-runs) and ``candidate_scores`` (per-fold F1 of forward-selection runs), each stored as
-``<folder>/<name>.parquet``. Jobs that write keep their files under the session's shared
-working folder (``prunewood.session``).
+The folder holds ``feature_snapshots`` (the labelled table), ``wide_snapshots`` (the same kind of
+table with 100 candidates), ``predictions`` (scored rows of evaluated models),
+``importance_log`` and ``round_metrics`` (logs of elimination runs) and ``candidate_scores``
+(per-fold F1 of forward-selection runs), each stored as ``<folder>/<name>.parquet``. Jobs that
+write keep their files under the session's shared working folder (``prunewood.session``).
 """
 
 from __future__ import annotations
@@ -161,6 +161,21 @@ def rfe_selection_job(spark: SparkSession, base: str) -> DataFrame:
     return run.selected
 
 
+def rfe_example_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Choose 50 of the 100 candidates of ``wide_snapshots`` with 300 trees a round, all outputs written."""
+    report_folder, model_folder = _rfe_folders(spark, f"{base.rstrip('/')}/wide_snapshots")
+    run = jobs.rfe_selection_job(spark, load_table(spark, base, "wide_snapshots"), run_dir(spark, "rfe"),
+                                 output_table="rfe_selected_wide", report_folder=report_folder,
+                                 model_folder=model_folder, table_location=_table_folder(spark), k=50, step=0.1,
+                                 params=forests.ForestParams(num_trees=300))
+    return run.selected
+
+
+def out_of_time_job(spark: SparkSession, base: str) -> DataFrame:
+    """Three features and a model from snapshots up to the cut-off, measured on each later month."""
+    return jobs.out_of_time_job(spark, snapshots(spark, base), run_dir(spark, "out-of-time"), FIT_UNTIL)
+
+
 def rerun_after_stop(spark: SparkSession, base: str) -> DataFrame:
     """Stop a three-feature elimination run after two rounds, then rerun it from the start."""
     report_folder, model_folder = _rfe_folders(spark, base)
