@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import functions as F
 
 from prunewood.operators import elimination, forward, reports
@@ -74,14 +75,21 @@ def test_forward_loop_picks_by_statistic(spark):
         sfs.select_forward(spark, ["a"], sfs.mean_statistic(stats), k=1)
 
 
-def test_failed_fit_scores_nan(spark):
+def test_candidate_that_cannot_be_fitted_is_not_picked(spark):
     def score(features):
         if "bad" in features:
-            raise RuntimeError("fit failed")
+            raise IllegalArgumentException("one class only")
         return 0.5
     assert sfs.pick(spark, sfs.score_all([], ["bad", "good"], score)) == ("good", 0.5)
 
 
+def test_other_errors_end_the_search():
+    def score(features):
+        raise RuntimeError("executor lost")
+    with pytest.raises(RuntimeError, match="executor lost"):
+        sfs.score_all([], ["a", "b"], score)
+
+
 def test_mean_fold_f1_and_history(spark):
     # made-up per-fold log of one forward run
     rows = [(1, 1, "a", 0, 0.5), (1, 1, "a", 1, 0.7), (1, 1, "a", 1, 0.7), (1, 1, "b", 0, float("nan")),
