@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prunewood.llm import mixing, packing, queries, repeats, similar, toxicity
-from prunewood.llm.tables import saved
+from prunewood.llm.tables import saved, with_row_keys
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,15 +22,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its five-word shingles."""
-    groups = similar.near_duplicates(docs, shingle_words=5, percent=80)
-    others = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its five-word shingles.
+
+    Documents are told apart by row, so copies under one id and documents without an id count too.
+    """
+    rows = with_row_keys(docs)
+    groups = similar.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    members = saved(groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"),
+                    "row-groups")
+    kept = (members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    others = saved(members.join(kept, "_row", "left_anti").select("_row"), "other-rows")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages that earlier documents have; a text that is nothing else goes."""
-    cut = repeats.without_repeats(docs)
+    """Texts without the passages that earlier documents have; a text that is nothing else goes.
+
+    Rows that share an id, or have none, are documents of their own.
+    """
+    rows = with_row_keys(docs).withColumn("doc_id", F.struct("doc_id", "_row")).drop("_row")
+    cut = repeats.without_repeats(rows).withColumn("doc_id", F.col("doc_id.doc_id"))
     emptied = (F.col("_removed") > 0) & (F.trim("text") == "")
     return (cut.filter(~F.coalesce(emptied, F.lit(False)))
             .withColumn("n_chars", F.when(F.col("_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))

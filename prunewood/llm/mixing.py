@@ -63,22 +63,19 @@ def _crossing(sums: DataFrame, bucket: str) -> DataFrame:
             .withColumn("rest", F.col("rest") - F.col("before")))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
-                max_repeats: float = 3.0) -> DataFrame:
-    """Decide how many words of each document the mix takes.
+def _places(docs: DataFrame) -> DataFrame:
+    """``docs`` with each document's words and its place on the line, as the struct ``_at``."""
+    place = F.xxhash64("doc_id")
+    return docs.withColumn("_at", F.struct(
+        word_count(F.col("text")).alias("size"), F.shiftrightunsigned(place, 64 - BUCKET_BITS).alias("coarse"),
+        F.shiftrightunsigned(place, 64 - 2 * BUCKET_BITS).bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).alias("fine")))
 
-    ``docs`` has doc_id, text and source; other columns are ignored. Returns doc_id, size,
-    source_size, target and taken. Null and empty texts have size 0 and are taken 0 times; a null
-    source is a source of its own; rows with equal ids share one place and one decision. The
-    documents at the threshold itself, usually one per source, are taken in part, so a source's
-    words differ from its target by fewer words than there are documents in that last bucket.
-    The result depends on ids, sizes and sources only, so reruns agree.
+
+def _cuts(sizes: DataFrame, weights: tuple[float, ...], max_repeats: float) -> DataFrame:
+    """Where the budget of each source runs out: one row (_of, _cut) per source.
+
+    ``sizes`` has source, size, coarse and fine, one row per document.
     """
-    place = F.xxhash64("doc_id")
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-                  .withColumn("coarse", F.shiftrightunsigned(place, 64 - BUCKET_BITS))
-                  .withColumn("fine", F.shiftrightunsigned(place, 64 - 2 * BUCKET_BITS)
-                              .bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(cyclic_weights(totals, weights), max_repeats), "mix-targets")
 
@@ -94,27 +91,52 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
     cuts = _crossing(fine, "fine").select(
         F.col("source").alias("of"), "whole", "cut", F.col("fine").alias("fine_cut"),
         (F.col("rest") / F.col("words")).alias("part"))
-    cuts = saved(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-                 .withColumnRenamed("source", "of"), "mix-cuts")
+    return saved(targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        F.col("source").alias("_of"), F.struct("source_size", "target", "whole", "cut", "fine_cut", "part").alias("_cut")),
+        "mix-cuts")
+
 
-    ahead = (F.col("coarse") < F.col("cut")) | ((F.col("coarse") == F.col("cut")) & (F.col("fine") < F.col("fine_cut")))
-    at = (F.col("coarse") == F.col("cut")) & (F.col("fine") == F.col("fine_cut"))
-    extra = F.when(ahead, F.col("size")).when(at, F.round(F.col("size") * F.col("part"))).otherwise(0)
-    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target",
-        F.coalesce(F.col("size") * F.col("whole") + extra, F.lit(0)).cast("long").alias("taken"))
+def _share() -> Column:
+    """How often the mix takes a document, in whole and in part, from its ``_at`` and ``_cut``."""
+    same = F.col("_at.coarse") == F.col("_cut.cut")
+    ahead = (F.col("_at.coarse") < F.col("_cut.cut")) | (same & (F.col("_at.fine") < F.col("_cut.fine_cut")))
+    at = same & (F.col("_at.fine") == F.col("_cut.fine_cut"))
+    return F.col("_cut.whole") + F.when(ahead, 1.0).when(at, F.col("_cut.part")).otherwise(0.0)
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+                max_repeats: float = 3.0) -> DataFrame:
+    """Decide how many words of each document the mix takes.
+
+    ``docs`` has doc_id, text and source; other columns are ignored. Returns doc_id, size,
+    source_size, target and taken. Null and empty texts have size 0 and are taken 0 times; a null
+    source is a source of its own; rows with equal ids share one place and one decision. The
+    documents at the threshold itself, usually one per source, are taken in part, so a source's
+    words differ from its target by fewer words than there are documents in that last bucket.
+    The result depends on ids, sizes and sources only, so reruns agree.
+    """
+    sizes = saved(_places(docs.select("doc_id", "source", "text")).select("doc_id", "source", "_at"), "mix-sizes")
+    cuts = _cuts(sizes.select("source", "_at.*"), weights, max_repeats)
+    return sizes.join(cuts, F.col("source").eqNullSafe(F.col("_of"))).select(
+        "doc_id", "_at.size", "_cut.source_size", "_cut.target",
+        F.coalesce(F.round(F.col("_at.size") * _share()), F.lit(0)).cast("long").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0),
                     max_repeats: float = 3.0) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, with the columns of ``docs``.
 
-    Documents stay whole: one taken in part comes once more if at least half of it is taken.
-    Texts without words have no share in any budget and stay as they are. Ids must be unique.
+    Every row carries its own number of copies, so ids may repeat or be null. Documents stay
+    whole: of those taken in part, as many rows come once more as the part says, drawn by the
+    row's number, so that many rows at one place don't all come or all go. Texts without words
+    have no share in any budget and stay as they are.
     """
-    mix = mix_sources(docs, weights, max_repeats).select(
-        F.col("doc_id").alias("_mixed_id"),
-        F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    return (docs.join(mix.filter("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
+    sizes = saved(_places(docs.select("doc_id", "source", "text")).select("source", "_at.*"), "mix-sizes")
+    cuts = _cuts(sizes, weights, max_repeats)
+    drawn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    copies = F.when(F.col("_at.size") == 0, 1).otherwise(F.floor(_share() + F.col("_drawn"))).cast("int")
+    return (_places(docs).withColumn("_drawn", drawn)
+            .join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("_of")))
+            .withColumn("_copies", copies).filter("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .drop("_mixed_id", "_copies", "_copy"))
+            .select(docs.columns))

@@ -21,7 +21,7 @@ from prunewood.llm.words import find_words, mix, text_slices, utf8
 REACH = 4        # words on each side among which a cut has the smallest hash
 MIN_WORDS = 20   # shorter runs of repeated chunks stay
 
-CHUNKS = "doc_id long, place int, first_word int, words int, digest long"
+CHUNKS = "place int, first_word int, words int, digest long"
 
 
 def gear_hashes(words: np.ndarray) -> np.ndarray:
@@ -77,10 +77,12 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs of words that an earlier document, or an earlier place of the same one, has too.
 
     Returns doc_id, first_word, end_word and first_doc_id, the document that the run's first chunk
-    comes from. Earlier means a smaller doc_id, then a place further ahead. ``docs`` has doc_id
-    and text.
+    comes from. Earlier means a smaller doc_id, then a place further ahead. ``docs`` has doc_id,
+    of any type that has an order, and text.
     """
-    chunks = docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(_chunks, CHUNKS)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    chunks = (docs.select("doc_id", "text").filter("doc_id is not null")
+              .mapInArrow(_chunks, f"doc_id {id_type}, {CHUNKS}"))
     first = (chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "place")).alias("first"))
              .filter("n > 1").drop("n"))
     here = F.struct("doc_id", "place")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prunewood.session import run_dir
 
@@ -16,3 +17,11 @@ def saved(rows: DataFrame, kind: str) -> DataFrame:
     path = run_dir(rows.sparkSession, kind)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_row``, a number of its own for each row, whatever ids repeat or are null.
+
+    The rows are stored with their keys, so all later reads agree on them.
+    """
+    return saved(rows.withColumn("_row", F.monotonically_increasing_id()), "keyed-rows")

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from prunewood.llm import (fingerprints, language_model, licences, mixing, nearest, packing, pages, queries, repeats,
                            similar, toxicity, words)
 
@@ -133,6 +134,29 @@ def test_mix_reaches_the_targets(spark, odd_docs, no_docs):
     assert mixing.mixed_documents(odd_docs.dropDuplicates(["doc_id"])).columns == odd_docs.columns
 
 
+def test_corpus_stages_tell_rows_with_equal_or_no_ids_apart(spark):
+    """Made-up documents: copies under one id and without an id, and different texts that share an id."""
+    texts = [" ".join(f"t{k}x{i}" for i in range(90)) for k in range(40)]
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(7, texts[0])] * 30 + [(None, texts[1])] * 30 + [(9, texts[2]), (None, texts[2])]
+    rows += [(5, texts[3]), (5, f"{texts[4]} {passage}"), (None, f"{passage} {texts[5]}"), (None, texts[6])]
+    docs = spark.createDataFrame([(i, t, "a", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    unique = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in unique.collect())
+    assert kept == sorted({(i or 0, t) for i, t in rows} - {(0, texts[2])})
+
+    cut = corpus_pipeline.cut_repeats(spark, unique, "").collect()
+    assert len(cut) == 7 and sum(len(split(r["text"])) for r in cut) < 7 * 90 + 2 * 60 - 20
+    own = [" ".join(w for w in split(r["text"]) if w[0] == "t") for r in cut]
+    assert sorted(own) == sorted(texts[:7])
+
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")  # one source: the mix takes it as it is
+    assert sorted(map(str, mixed.collect())) == sorted(map(str, docs.collect()))
+    two = docs.filter("doc_id is null").union(docs.filter("doc_id is null").withColumn("source", F.lit("b")))
+    shares = {r["source"]: r["count"] for r in mixing.mixed_documents(two, (1.0, 3.0)).groupBy("source").count().collect()}
+    assert 5 <= shares["a"] <= 28 and 38 <= shares["b"] <= 61  # 33 rows each, shared out as 16.5 and 49.5
+
+
 def components_by_brute_force(rows, size, percent):
     sets = {}
     for doc_id, text in rows:
