@@ -240,6 +240,24 @@ def test_licence_families(spark, no_docs):
     assert licences.scan_licences(no_docs).count() == 0
 
 
+def test_licences_of_other_and_unknown_families(spark):
+    expected = {
+        "Licensed under the GNU Lesser General Public License, version 3": ["lgpl"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["lgpl"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["agpl"],
+        "Released under the ISC License.": ["isc"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "made available under the terms of the Eclipse Public License 2.0": ["epl"],
+        "Licensed under the zlib License": ["zlib"],
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "Licensed under the Quux Community License, Version 2.0": ["unknown"],  # made up
+        "The terms of the treaty were read aloud under the old oak.": [],
+    }
+    table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {list(expected)[r["doc_id"]]: r["families"] for r in licences.scan_licences(table).collect()} == expected
+
+
 def test_class_model_scores(spark, odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     texts = {r["doc_id"]: [*split(r["text"]), None] for r in docs.collect()}
