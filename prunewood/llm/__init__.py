@@ -10,6 +10,9 @@
 * ``toxicity``       a classifier chain over document categories
 * ``repeats``        repeated passages found by content-defined chunking
 * ``language_model`` class-based bigram scores of whole texts
+* ``lexical``        exact ranked search for terms over blocked posting lists
+* ``centroids``      centroid clustering on stored dot products
+* ``best_fit``       documents packed whole into as few sequences as possible
 
 ``queries`` applies each of them to the tables of a folder.
 """

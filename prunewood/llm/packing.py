@@ -48,7 +48,8 @@ class WordEncoder:
     through the whole tokenizer.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.recent: dict[str, bytes] = {"": b""}
@@ -64,7 +65,7 @@ class WordEncoder:
 
     def _new_part(self, part: str) -> bytes:
         tokens = self.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_CHARS))
-        if len(self.parts) > CACHED_WORDS // 2:
+        if len(self.parts) > self.cached_words // 2:
             self.parts.clear()
         self.parts[part] = ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
@@ -77,7 +78,7 @@ class WordEncoder:
             found = self.older.get(word)
             known[word] = self._new_word(word) if found is None else found
         encoded = b"".join(map(known.__getitem__, words))
-        if len(known) > CACHED_WORDS // 2:
+        if len(known) > self.cached_words // 2:
             self.older, self.recent = known, {"": b""}
         return encoded
 

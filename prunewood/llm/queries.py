@@ -1,7 +1,8 @@
 """The text operators applied to a folder of Parquet tables.
 
 Each function takes (spark, folder) and reads whole tables: documents (doc_id, text, source),
-labels (doc_id, quality, toxic), embeddings (vec_id, embedding) or pages (page_id, url, html).
+labels (doc_id, quality, toxic), embeddings (vec_id, embedding), benchmark (item_id, text) or
+pages (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prunewood.llm import (fingerprints, language_model, licences, mixing, nearest, packing, pages, repeats, similar,
-                           toxicity)
+from prunewood.llm import (best_fit, centroids, fingerprints, language_model, lexical, licences, mixing, nearest, packing,
+                           pages, repeats, similar, toxicity)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -86,3 +87,18 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all texts under a class bigram model trained on nine tenths of them."""
     return language_model.score_with_held_out(_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical.rank_documents(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 parts after ten rounds with eight centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed whole into as few sequences as possible."""
+    return best_fit.pack_whole(_table(spark, folder, "documents"), tokenizer_file())

@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prunewood.session import run_dir
 
+_made: set[str] = set()
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+def store(rows: DataFrame, kind: str) -> tuple[DataFrame, str]:
+    """Write rows under the session's shared folder; return the stored table and its folder."""
+    path = run_dir(rows.sparkSession, kind)
+    _made.add(path)
+    if (noted := _noted.get()) is not None:
+        noted.append(path)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
 
 def saved(rows: DataFrame, kind: str) -> DataFrame:
     """Write rows under the session's shared folder and read them back.
@@ -14,9 +31,27 @@ def saved(rows: DataFrame, kind: str) -> DataFrame:
     It cuts the lineage, so a lost executor costs only the tasks that it ran, and it lets
     later steps know the table's size.
     """
-    path = run_dir(rows.sparkSession, kind)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return store(rows, kind)[0]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``store`` wrote in this process; nothing may read it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} is not a table of this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
+
+
+@contextmanager
+def noting_tables() -> Iterator[list[str]]:
+    """Collect the folders of all tables stored inside the block, so that they can be removed later."""
+    paths: list[str] = []
+    token = _noted.set(paths)
+    try:
+        yield paths
+    finally:
+        _noted.reset(token)
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:
