@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class SparseRows:
@@ -14,6 +16,17 @@ class SparseRows:
         self.n, self.width = len(features), width
         self.dense = np.zeros((self.n, 0)) if dense is None else dense
 
+    @classmethod
+    def from_lists(cls, features: pa.ChunkedArray, width: int) -> SparseRows:
+        """Rows from an Arrow column of lists, without a Python object for each."""
+        lists = features.combine_chunks()
+        out = cls([], width)
+        out.n = len(lists)
+        out.row = np.repeat(np.arange(out.n), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        out.column = lists.flatten().to_numpy().astype(np.int64)
+        out.dense = np.zeros((out.n, 0))
+        return out
+
     def take(self, rows: np.ndarray) -> SparseRows:
         """The rows where the mask is true."""
         out = SparseRows([], self.width, self.dense[rows])

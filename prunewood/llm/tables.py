@@ -35,9 +35,12 @@ def saved(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a table that ``store`` wrote in this process; nothing may read it any more."""
+    """Delete a table that ``store`` wrote in this process; nothing may read it any more.
+
+    Other paths, and tables deleted before, are left alone.
+    """
     if path not in _made:
-        raise ValueError(f"{path} is not a table of this run")
+        return
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     _made.remove(path)

@@ -152,16 +152,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_known(batch.column("text"), vocabulary), pa.list_(pa.int64())),
+                [pa.array(_known(batch.column("text"), vocabulary), pa.list_(pa.int32())),
                  *[batch.column(c) for c in ("doc_id", *names)]], ["known", "doc_id", *names])
 
-    rows = sample.mapInArrow(features, "known array<long>, doc_id long, " + ", ".join(f"{c} int" for c in names))
-    table = rows.toPandas().sort_values("doc_id")
-    data = SparseRows(list(table["known"]), len(vocabulary))
+    rows = sample.mapInArrow(features, "known array<int>, doc_id long, " + ", ".join(f"{c} int" for c in names))
+    table = rows.toArrow().sort_by("doc_id").combine_chunks()  # at most MAX_LABELLED rows
+    data = SparseRows.from_lists(table["known"], len(vocabulary))
     fold = np.arange(data.n) % FOLDS
     weights, thresholds = [], []
     for name in names:
-        label = table[name].to_numpy(float)
+        label = table[name].to_numpy().astype(float)
         weights.append(fit_logistic(data, label))
         unseen = np.zeros(data.n)
         for k in range(FOLDS):
