@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prunewood.functions import quoted
-from prunewood.operators.forward import mean_fold_f1, pick_best
+from prunewood.operators.forward import TIE_TOLERANCE, mean_fold_f1
 
 SETS = ("train", "test")
 METRIC_NAMES = ("areaUnderROC", "areaUnderPR", "accuracy", "precisionByLabel", "recallByLabel",
@@ -67,8 +67,30 @@ def metric_history(rounds: DataFrame, ids: Sequence[str] = ("run_id", "n_feature
 
 def selection_history(scores: DataFrame, run: Sequence[str] = ("run_id",), step: str = "step",
                       feature: str = "feature", fold: str = "fold", f1: str = "f1") -> DataFrame:
-    """Each run's picks by step with ``f1``, the picked candidate's cross-validated score."""
-    group = [*run, step]
-    means = mean_fold_f1(scores, group, feature, fold, f1)
-    picks = pick_best(means, group, feature, "score")
-    return picks.select(*[quoted(g) for g in group], quoted(feature), F.col("score").alias("f1"))
+    """Each run's picks by step with ``f1``, the picked candidate's cross-validated score.
+
+    A step's pick is its best candidate that no earlier step picked, even if the log still scores
+    those; a step without one gives no row. A run's scores are few (steps by candidates), so each
+    run is folded over its steps, carrying the picks so far.
+    """
+    run = list(run)
+    means = mean_fold_f1(scores, [*run, step], feature, fold, f1).filter(~F.isnan("score"))
+    steps = means.groupBy(*[quoted(c) for c in [*run, step]]).agg(
+        F.collect_list(F.struct(quoted(feature).alias("feature"), "score")).alias("scored"))
+    runs = steps.groupBy(*[quoted(r) for r in run]).agg(
+        F.array_sort(F.collect_list(F.struct(quoted(step).alias("step"), "scored"))).alias("steps"))
+    none = F.array().cast("array<struct<step:int,feature:string,f1:double>>")
+    picks = runs.select(*[quoted(r) for r in run],
+                        F.explode(F.aggregate("steps", none, _with_next_pick)).alias("pick"))
+    return picks.select(*[quoted(r) for r in run], F.col("pick.step").alias(step), F.col("pick.feature").alias(feature),
+                        F.col("pick.f1").alias("f1"))
+
+
+def _with_next_pick(picks: Column, step: Column) -> Column:
+    """The picks so far and the best candidate of a step that isn't among them, ties to the smaller name."""
+    left = F.filter(step["scored"], lambda c: ~F.exists(picks, lambda p: p["feature"] == c["feature"]))
+    best = F.array_max(F.transform(left, lambda c: c["score"]))
+    equal = F.filter(left, lambda c: c["score"] >= best - TIE_TOLERANCE)
+    pick = F.array_min(equal)
+    return F.when(F.size(left) == 0, picks).otherwise(F.concat(picks, F.array(F.struct(
+        step["step"].cast("int").alias("step"), pick["feature"].alias("feature"), pick["score"].alias("f1")))))

@@ -193,3 +193,34 @@ def sample_folds(df, keys, label, n: int, folds: int = 5, seed: int = 42) -> Dat
     """Key, label and fold of one uniform sample of ``n`` rows cut into stratified folds."""
     sample = subsample(df.select(*[quoted(c) for c in [*keys, label]]), keys, n, seed)
     return stratified_kfold(sample, keys, label, folds, seed)
+
+
+CLIENT_BUCKETS = 256
+
+
+def client_tiles(df: DataFrame, keys: Sequence[str], client: str, label: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """Keys, label and ``tile`` of every row, all rows of a client in one tile, both classes balanced.
+
+    Clients are counted by their rows of each class. Of clients with the same counts, every ``n``
+    go to different tiles, so only the last few of each kind can upset the balance. These are
+    dealt ``n`` at a time, sorted by their rows of class 1, each time the one with most rows of
+    class 0 to the tile that has fewest. In either class, two tiles then differ by no more rows than one client has.
+    The driver sees one row per kind of client.
+    """
+    rows = df.select(*[quoted(c) for c in [*keys, label]])
+    clients = rows.groupBy(quoted(client)).agg(F.count_if(quoted(label) == 0).alias("__n0"),
+                                               F.count_if(quoted(label) == 1).alias("__n1"))
+    kinds = clients.groupBy("__n0", "__n1").count().collect()
+    last = sorted(((k["__n1"], k["__n0"], i, k["count"] // n * n) for k in kinds for i in range(k["count"] % n)), reverse=True)
+    zeros, dealt = [0] * n, []
+    for start in range(0, len(last), n):
+        tiles = sorted(range(n), key=lambda t: (zeros[t], t))
+        for tile, (n1, n0, i, before) in zip(tiles, sorted(last[start:start + n], key=lambda c: -c[1])):
+            zeros[tile] += n0
+            dealt.append((n0, n1, before + i, tile + 1))
+    placed = df.sparkSession.createDataFrame(dealt, "__n0 bigint, __n1 bigint, __rank bigint, __tile int")
+    kind = clients.withColumn("__kind", F.concat_ws(":", "__n0", "__n1"))
+    ranked = class_rank(kind, [client], "__kind", f"clients:{seed}", CLIENT_BUCKETS).drop("__class_rows", "__kind")
+    tile = F.coalesce(F.col("__tile"), (F.col("__rank") % n + 1).cast("int")).alias("tile")
+    tiles = ranked.join(placed, ["__n0", "__n1", "__rank"], "left").select(quoted(client), tile)
+    return rows.join(tiles, client).select(*[quoted(c) for c in [*keys, label]], "tile")

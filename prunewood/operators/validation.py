@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prunewood.functions import quoted
@@ -31,7 +31,7 @@ REASONS = ("null_key", "bad_label", "repeated_key")
 
 
 def _tag(distinct: DataFrame, columns: Sequence[str], keys: Sequence[str], label: str,
-         extra: Sequence[str] = ()) -> DataFrame:
+         extra: Sequence[str] = (), bad_label: Column | None = None) -> DataFrame:
     key_present = F.lit(True)
     for k in keys:
         key_present = key_present & quoted(k).isNotNull()
@@ -42,18 +42,22 @@ def _tag(distinct: DataFrame, columns: Sequence[str], keys: Sequence[str], label
         .agg(F.count(F.lit(1)).alias("__key_rows"))
     )
     joined = distinct.join(counts, on=list(keys), how="left")
-    lab = quoted(label)
+    if bad_label is None:
+        bad_label = quoted(label).isNull() | ~quoted(label).isin(0, 1)
     reason = (
         F.when(~key_present, F.lit("null_key"))
-        .when(lab.isNull() | ~lab.isin(0, 1), F.lit("bad_label"))
+        .when(bad_label, F.lit("bad_label"))
         .when(F.col("__key_rows") > 1, F.lit("repeated_key"))
     )
     return joined.select(*[quoted(c) for c in [*columns, *extra]], reason.alias("reason"))
 
 
-def with_reason(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Distinct rows of ``df`` with a ``reason`` column, null for clean rows."""
-    return _tag(df.distinct(), df.columns, keys, label)
+def with_reason(df: DataFrame, keys: Sequence[str], label: str, bad_label: Column | None = None) -> DataFrame:
+    """Distinct rows of ``df`` with a ``reason`` column, null for clean rows.
+
+    ``bad_label`` says which rows have no usable label, for labels other than 0/1.
+    """
+    return _tag(df.distinct(), df.columns, keys, label, bad_label=bad_label)
 
 
 def clean_rows(df: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
@@ -76,17 +80,17 @@ class Validated:
 
 
 def validate_to_tables(
-    df: DataFrame, keys: Sequence[str], label: str, folder: str
+    df: DataFrame, keys: Sequence[str], label: str, folder: str, bad_label: Column | None = None
 ) -> Validated:
     """Write the clean rows and the quarantined rows as two Parquet tables under ``folder``.
 
     Reasons are computed once and both tables are written from that one result. Fails when
-    no clean row is left or only one class remains. Later jobs read the written clean table,
+    no clean row is left or, unless ``bad_label`` defines another kind of label, only one class remains. Later jobs read the written clean table,
     which cuts the lineage of validation out of every selection round.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
-    tagged = with_reason(df, keys, label).persist(StorageLevel.DISK_ONLY)
+    tagged = with_reason(df, keys, label, bad_label).persist(StorageLevel.DISK_ONLY)
     clean_path = f"{folder}/clean"
     quarantine_path = f"{folder}/quarantine"
     tagged.filter(F.col("reason").isNull()).select(*[quoted(c) for c in df.columns]).write.parquet(
@@ -95,6 +99,10 @@ def validate_to_tables(
         *[quoted(c) for c in df.columns], "reason").write.parquet(quarantine_path, mode="error")
     tagged.unpersist()
     clean = spark.read.parquet(clean_path)
+    if bad_label is not None:
+        if clean.isEmpty():
+            raise ValueError("validation left no clean row")
+        return Validated(clean_path, quarantine_path, {})
     class_rows = {
         int(r[0]): int(r[1]) for r in clean.groupBy(quoted(label)).count().collect()
     }

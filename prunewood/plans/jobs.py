@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from prunewood.operators import (
     elimination, forest as forests, metrics, prep, reports, schema, split, validation, weights,
 )
-from prunewood.plans import rfe, sfs
+from prunewood.plans import forest_search, rfe, sfs
 from prunewood.session import TIMESTAMP_FORMAT
 from prunewood.sources import writers
 
@@ -95,17 +95,47 @@ def rfe_selection_job(
     strings = [c.feature for c in schema.candidates(clean.schema, keys, label) if c.kind == "string"]
     rfe.check_arguments(len(features), k, step)
     prep.require_bins(clean, strings, params.max_bins)
-    # the split is written once: train and test then come from one computation of the
-    # tiles, and the rounds read a short lineage
-    split_path = f"{work.rstrip('/')}/split"
-    split.holdout_split(clean, keys, label, params.seed).write.parquet(split_path, mode="error")
-    parts = spark.read.parquet(split_path)
-    train = parts.filter(F.col("set") == "train").drop("set")
-    test = parts.filter(F.col("set") == "test").drop("set")
+    rounds = eliminate_on_split(
+        spark, split.holdout_split(clean, keys, label, params.seed), f"{work.rstrip('/')}/split", keys, label, features,
+        k, step, weighted_rounds(keys, label, features, params), on_round)
+    final = rounds[-1]
+    result = RfeRun(final_ranking(spark, final), list(final.features), rounds, timestamp)
+    if report_folder:
+        result.paths["importances"] = writers.write_report_csv(
+            importance_report(spark, rounds), report_folder, "rfe", timestamp, "importances")
+        result.paths["metrics"] = writers.write_report_csv(
+            metric_report(spark, rounds), report_folder, "rfe", timestamp, "metrics")
+    if model_folder:
+        result.paths["model"] = writers.save_model(final.model, model_folder, timestamp)
+    if output_table:
+        result.table = writers.write_selected_table(clean, output_table, keys, label, final.features,
+                                                    location=table_location)
+    return result
+
+
+RoundScorer = Callable[[DataFrame, DataFrame], rfe.ForestRounds]
+
+
+def weighted_rounds(keys: Sequence[str], label: str, features: Sequence[str], params: forests.ForestParams) -> RoundScorer:
+    """Rounds with forests on training rows weighted by class."""
+    def make(train: DataFrame, test: DataFrame) -> rfe.ForestRounds:
+        train = weights.with_sample_weight(train, label, weights.weight_values(train, label))
+        return rfe.ForestRounds(train, test, keys, label, features, params)
+    return make
+
+
+def eliminate_on_split(spark: SparkSession, parts: DataFrame, path: str, keys: Sequence[str], label: str,
+                       features: Sequence[str], k: int, step: float, make_rounds: RoundScorer,
+                       on_round: Callable[[int, rfe.Round], None] | None = None) -> list[rfe.Round]:
+    """Store rows that carry their ``set`` (train or test) under ``path`` and run the elimination rounds on them.
+
+    The split is written once: train and test then come from one computation of the tiles,
+    and the rounds read a short lineage.
+    """
+    parts.write.parquet(path, mode="error")
+    train, test = stored_sets(spark, path)
     split.check_no_overlap(train, test, keys)
-    w = weights.weight_values(train, label)
-    train = weights.with_sample_weight(train, label, w)
-    scorer = rfe.ForestRounds(train, test, keys, label, features, params)
+    scorer = make_rounds(train, test)
     rounds: list[rfe.Round] = []
 
     def score(current: list[str]) -> rfe.Round:
@@ -119,19 +149,13 @@ def rfe_selection_job(
         rfe.eliminate(spark, features, score, k, step)
     finally:
         scorer.release()
-    final = rounds[-1]
-    result = RfeRun(final_ranking(spark, final), list(final.features), rounds, timestamp)
-    if report_folder:
-        result.paths["importances"] = writers.write_report_csv(
-            importance_report(spark, rounds), report_folder, "rfe", timestamp, "importances")
-        result.paths["metrics"] = writers.write_report_csv(
-            metric_report(spark, rounds), report_folder, "rfe", timestamp, "metrics")
-    if model_folder:
-        result.paths["model"] = writers.save_model(final.model, model_folder, timestamp)
-    if output_table:
-        result.table = writers.write_selected_table(clean, output_table, keys, label, final.features,
-                                                    location=table_location)
-    return result
+    return rounds
+
+
+def stored_sets(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The train and the test rows of a stored split."""
+    parts = spark.read.parquet(path)
+    return tuple(parts.filter(F.col("set") == name).drop("set") for name in ("train", "test"))
 
 
 def final_ranking(spark: SparkSession, record: rfe.Round) -> DataFrame:
@@ -211,6 +235,63 @@ def forward_selection_job(
     return result
 
 
+def forward_search_job(
+    spark: SparkSession,
+    snapshots: DataFrame,
+    work: str,
+    report_folder: str | None = None,
+    k: int = 50,
+    folds: int = 5,
+    trees: int = 100,
+    seed: int = 42,
+    keys: Sequence[str] = KEYS,
+    label: str = LABEL,
+    lazy: bool = False,
+) -> ForwardRun:
+    """Choose ``k`` features by forward selection over all clean rows.
+
+    The same search as ``forward_selection_job`` without its sample: all candidates of a step are scored
+    by one Spark job (``prunewood.plans.forest_search``). ``history`` has step, feature and f1;
+    with ``lazy`` a candidate is scored again only while it may still win, and ``history`` also has how many
+    candidates remained and how many were scored.
+    """
+    keys, folder = list(keys), work.rstrip("/")
+    timestamp = fresh_timestamp(spark, [report_folder] if report_folder else [], "sfs")
+    checked = validation.validate_to_tables(snapshots, keys, label, f"{folder}/validation")
+    rows, routed, dropped = folded_rows(spark, spark.read.parquet(checked.clean_path), keys, label, folds, seed, folder)
+    scorer = forest_search.SharedForests(rows, keys, label, routed, folder, trees, seed)
+    try:
+        if lazy:
+            picks = sfs.select_lazily(spark, list(routed), scorer, k)
+        else:
+            picks = sfs.select_by_steps(spark, list(routed), scorer, k)
+    finally:
+        scorer.release()
+    columns = "step int, feature string, f1 double" + (", remaining int, scored int" if lazy else "")
+    result = ForwardRun(spark.createDataFrame(picks, columns), dropped, timestamp)
+    if report_folder:
+        result.paths["selected-features"] = writers.write_report_csv(
+            result.history.orderBy("step").select("feature", "f1"), report_folder, "sfs", timestamp, "selected-features")
+        if lazy:
+            saved = result.history.orderBy("step").select(
+                "step", ((F.col("remaining") - F.col("scored")) * folds).alias("forests_saved"),
+                (F.col("remaining") * folds).alias("forests_of_full_search"))
+            result.paths["forests-saved"] = writers.write_report_csv(saved, report_folder, "sfs", timestamp, "forests-saved")
+    return result
+
+
+def folded_rows(spark: SparkSession, rows: DataFrame, keys: list[str], label: str, folds: int, seed: int,
+                 folder: str) -> tuple[DataFrame, dict[str, str], list[str]]:
+    """Store the routed columns of the rows with their fold; also each column's treatment and the columns without one."""
+    routed = {f: t for f, t in schema.routes(rows.schema, keys, label).items() if t != "dropped"}
+    dropped = schema.dropped_columns(rows, keys, label)
+    if dropped:
+        LOG.warning("no routing rule takes column(s) %s; they are not candidates", ", ".join(dropped))
+    split.with_folds(rows.select(*keys, label, *routed), keys, label, folds, seed).write.parquet(
+        f"{folder}/folds", mode="error")
+    return spark.read.parquet(f"{folder}/folds"), routed, dropped
+
+
 def score_with_model(model: PipelineModel, rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Score raw rows with a saved selection model: keys, class-1 probability, prediction."""
     out = model.transform(rows)
@@ -231,13 +312,15 @@ def out_of_time_job(
     """Select features and fit on snapshots up to ``until``, then measure each later month.
 
     Returns month (its first day), n_rows, metric and value: six metrics for every month with
-    clean rows. ``date`` is one of the keys, so both periods are validated by themselves and no
-    later row can touch the features or the model. An area is null if a month lacks a class.
+    clean rows. All rows are validated together, and those that aren't clean are quarantined, whatever
+    their date. ``date`` is one of the keys, so no later row can change which earlier ones are clean, nor
+    the features or the model. An area is null if a month lacks a class.
     """
     folder = work.rstrip("/")
-    past = snapshots.filter(F.col(date) <= F.lit(until))
+    checked = validation.validate_to_tables(snapshots, list(keys), label, f"{folder}/validation")
+    clean = spark.read.parquet(checked.clean_path)
+    past, future = clean.filter(F.col(date) <= F.lit(until)), clean.filter(F.col(date) > F.lit(until))
     run = rfe_selection_job(spark, past, f"{folder}/past", k=k, params=params, keys=keys, label=label)
-    future = validation.clean_rows(snapshots.filter(F.col(date) > F.lit(until)), list(keys), label)
     scored = run.rounds[-1].model.transform(future).select(
         F.trunc(date, "month").alias("month"), label, forests.class1_score().alias("score"), "prediction")
     scored.write.parquet(f"{folder}/scored", mode="error")

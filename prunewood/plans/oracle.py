@@ -397,7 +397,31 @@ picks AS (
 
 MEAN_FOLD_F1_SQL = f"WITH {CANDIDATE_MEANS_CTE} SELECT run_id, step, feature, folds, score FROM means"
 STEP_PICKS_SQL = f"WITH {CANDIDATE_MEANS_CTE} SELECT run_id, step, feature, score FROM picks"
-PICK_HISTORY_SQL = f"WITH {CANDIDATE_MEANS_CTE} SELECT run_id, step, feature, score AS f1 FROM picks"
+PICK_HISTORY_SQL = f"""
+WITH RECURSIVE {CANDIDATE_MEANS_CTE},
+steps AS (
+  SELECT run_id, step, LIST({{'feature': feature, 'score': score}}) AS scored,
+         ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY step) AS place
+  FROM means WHERE NOT isnan(score) GROUP BY run_id, step
+),
+walk AS (
+  SELECT DISTINCT run_id, 0::BIGINT AS place, NULL::INT AS step, NULL::VARCHAR AS feature, NULL::DOUBLE AS f1,
+         []::VARCHAR[] AS picked
+  FROM steps
+  UNION ALL
+  SELECT run_id, place, step, pick.feature, pick.score,
+         CASE WHEN pick IS NULL THEN picked ELSE list_append(picked, pick.feature) END
+  FROM (
+    SELECT run_id, place, step, picked,
+           list_sort([c for c in unpicked if c.score >= list_max([d.score for d in unpicked]) - 1e-12])[1] AS pick
+    FROM (
+      SELECT s.run_id, s.place, s.step, w.picked, [c for c in s.scored if NOT list_contains(w.picked, c.feature)] AS unpicked
+      FROM walk w JOIN steps s ON s.run_id = w.run_id AND s.place = w.place + 1
+    )
+  )
+)
+SELECT run_id, step, feature, f1 FROM walk WHERE feature IS NOT NULL
+"""
 
 # ---------------------------------------------------------------- model-free forward search
 

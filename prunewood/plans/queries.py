@@ -20,7 +20,7 @@ from prunewood.operators import (
     elimination, forest as forests, forward, metrics, prep, reports, schema, split, validation,
     weights,
 )
-from prunewood.plans import jobs, rfe, sfs
+from prunewood.plans import jobs, rfe, sfs, targets
 from prunewood.session import run_dir, run_timestamp, shared_dir
 from prunewood.sources import load_table, read_feature_parquet, writers
 from prunewood.streaming import score_arriving_snapshots
@@ -176,6 +176,31 @@ def out_of_time_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.out_of_time_job(spark, snapshots(spark, base), run_dir(spark, "out-of-time"), FIT_UNTIL)
 
 
+def rfe_regression(spark, base):
+    """Three features that best predict ``income_amt``, with table and reports written."""
+    report_folder, _ = _rfe_folders(spark, base)
+    run = targets.rfe_regression_job(spark, snapshots(spark, base), run_dir(spark, "rfe"), "income_amt",
+                                     output_table="rfe_selected_income", report_folder=report_folder,
+                                     table_location=_table_folder(spark))
+    return run.selected
+
+
+def multiclass_selection(spark, base):
+    """Three features that best tell the client segments apart, and how well each segment is recognised."""
+    return targets.multiclass_selection_job(spark, snapshots(spark, base), run_dir(spark, "rfe"), "segment",
+                                            report_folder=_rfe_folders(spark, base)[0])
+
+
+def client_holdout(spark, base):
+    """Elimination on a split by rows and on one by whole clients."""
+    return targets.client_holdout_job(spark, snapshots(spark, base), run_dir(spark, "client-holdout"))
+
+
+def compare_selectors(spark, base):
+    """Elimination and forward selection on the same training rows, compared on held-out rows."""
+    return targets.compare_selectors_job(spark, snapshots(spark, base), run_dir(spark, "compare"))
+
+
 def rerun_after_stop(spark: SparkSession, base: str) -> DataFrame:
     """Stop a three-feature elimination run after two rounds, then rerun it from the start."""
     report_folder, model_folder = _rfe_folders(spark, base)
@@ -402,6 +427,20 @@ def score_candidates(spark, base):
     return spark.createDataFrame(list(scores.items()), "feature string, score double")
 
 
+def forward_search_wide(spark, base):
+    """Choose 50 of the wide table's candidates by forward selection over all clean rows."""
+    folder = run_dir(spark, "sfs")
+    run = jobs.forward_search_job(spark, load_table(spark, base, "wide_snapshots"), folder, f"{folder}/reports")
+    return run.history
+
+
+def forward_search_lazy(spark, base):
+    """The same search, scoring a candidate again only while it may still win."""
+    folder = run_dir(spark, "sfs")
+    run = jobs.forward_search_job(spark, load_table(spark, base, "wide_snapshots"), folder, f"{folder}/reports", lazy=True)
+    return run.history
+
+
 # ---------------------------------------------------------------- preparation
 
 def index_by_frequency(spark, base):
@@ -595,6 +634,12 @@ def holdout_split(spark, base):
     return split.holdout_split(clean(spark, base), KEYS, LABEL, SEED)
 
 
+def client_split(spark, base):
+    """Tiles and sets that keep all rows of a client together."""
+    tiles = split.client_tiles(clean(spark, base), KEYS, "epk_id", LABEL, 5, SEED)
+    return tiles.withColumn("set", F.when(F.col("tile") == 1, "test").otherwise("train"))
+
+
 def split_overlap(spark, base):
     train, test = split.train_test(clean(spark, base), KEYS, LABEL, SEED)
     return split.split_overlap(train, test, KEYS)

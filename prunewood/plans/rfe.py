@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prunewood.functions import quoted
@@ -82,7 +82,7 @@ class ForestRounds:
 
     def __init__(self, train: DataFrame, test: DataFrame, keys: Sequence[str], label: str,
                  features: Sequence[str], params: forests.ForestParams,
-                 weight: str = "sample_weight"):
+                 weight: str | None = "sample_weight"):
         self.keys, self.label, self.params, self.weight = list(keys), label, params, weight
         self.prep = prep.fit_typed_prep(train, features)
         keep = [*self.keys, label]
@@ -90,7 +90,7 @@ class ForestRounds:
         parts = forests.training_partitions(train.count())
         layout_train = forests.stable_layout(train, keys, parts)
         self.train = self.prep.model.transform(layout_train).select(
-            *[quoted(c) for c in [*keep, weight, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
+            *[quoted(c) for c in [*keep, *([weight] if weight else []), *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
         self.test = self.prep.model.transform(forests.stable_layout(test, keys, parts)).select(
             *[quoted(c) for c in [*keep, *cols]]).persist(StorageLevel.MEMORY_AND_DISK)
         self.train.count()
@@ -100,26 +100,36 @@ class ForestRounds:
         started = time.time()
         assembler = prep.assembler(self.prep.vector_columns(features))
         assembled = assembler.transform(self.train)
-        model = forests.fit_forest(assembled, self.params, self.label, weight=self.weight)
+        model = self.fit(assembled)
         fitted = time.time()
         full = PipelineModel(stages=[*self.prep.model.stages, assembler, model])
         scored = []
         for name, rows in (("train", self.train), ("test", self.test)):
             out = model.transform(assembler.transform(rows))
-            scored.append(out.select(F.lit(name).alias("set"), quoted(self.label),
-                                     forests.class1_score().alias("score"), "prediction"))
+            scored.append(out.select(F.lit(name).alias("set"), *self.outputs()))
         # The scored rows are small (set, label, score, prediction); keeping them saves
         # re-running every tree of the forest for each branch of the metric plan.
         both = scored[0].unionByName(scored[1]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            values = {(r["set"], r["metric"]): r["value"]
-                      for r in metrics.evaluate(both, ["set"]).collect()}
+            values = {(r["set"], r["metric"]): r["value"] for r in self.measure(both).collect()}
         finally:
             both.unpersist()
         LOG.info("round of %d features: fit %.1f s, evaluation %.1f s", len(features),
                  fitted - started, time.time() - fitted)
         return Round(list(features), forests.importances(model, features), values, full)
 
+    def fit(self, assembled: DataFrame):
+        """The round's model, from rows with a feature vector."""
+        return forests.fit_forest(assembled, self.params, self.label, weight=self.weight)
+
+    def outputs(self) -> list[Column]:
+        """What is kept of scored rows to measure the model."""
+        return [quoted(self.label), forests.class1_score().alias("score"), F.col("prediction")]
+
+    def measure(self, scored: DataFrame) -> DataFrame:
+        """(set, metric, value) of a model's outputs on both sets."""
+        return metrics.evaluate(scored, ["set"], label=self.label)
+
     def release(self) -> None:
         self.train.unpersist()
         self.test.unpersist()

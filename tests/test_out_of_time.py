@@ -25,6 +25,11 @@ def test_later_months_are_measured_and_leave_the_model_alone(spark, sf001, tmp_p
     assert len(found) == 6 * len(sizes)
     assert all(r.value is None or 0 <= r.value <= 1 for r in found.values())
 
+    # rows that aren't clean are set aside, later ones and those without a date too
+    aside = spark.read.parquet(str(tmp_path / "whole" / "validation" / "quarantine"))
+    assert sorted(map(str, aside.collect())) == sorted(map(str, validation.quarantined_rows(rows, ["epk_id", "report_dt"], "target").collect()))
+    assert aside.filter(F.col("report_dt") > F.lit(UNTIL)).count() > 0 and aside.filter("report_dt IS NULL").count() > 0
+
     # without the other months, a month's figures stay as they are
     month = max(sizes)
     alone = run(rows.filter((F.col("report_dt") <= F.lit(UNTIL)) | (F.trunc("report_dt", "month") == F.lit(month))), "part")

@@ -102,6 +102,16 @@ def test_mean_fold_f1_and_history(spark):
     assert hist == [(1, "a", pytest.approx(0.6)), (2, "b", pytest.approx(0.1))]
 
 
+def test_no_feature_is_picked_twice_in_a_run(spark):
+    # made-up log that goes on scoring what earlier steps picked
+    scores = {1: {"a": 0.6, "b": 0.5, "c": 0.1}, 2: {"a": 0.7, "b": 0.4, "c": 0.4 - 1e-14}, 3: {"a": 0.9, "b": 0.8},
+              5: {"a": 0.9, "c": 0.3, "d": float("nan")}}
+    rows = [(run, step, f, fold, s) for run in (1, 2) for step, of in scores.items() for f, s in of.items() for fold in (0, 1)]
+    df = spark.createDataFrame([*rows, (3, 1, "x", 0, float("nan"))], "run_id bigint, step int, feature string, fold int, f1 double")
+    found = sorted((r.run_id, r.step, r.feature, round(r.f1, 9)) for r in reports.selection_history(df).collect())
+    assert found == [(run, *pick) for run in (1, 2) for pick in [(1, "a", 0.6), (2, "b", 0.4), (5, "c", 0.3)]]
+
+
 def test_importance_and_metric_history(spark):
     rows = [(7, 0, "a", 0.5), (7, 0, "b", 0.5), (7, 1, "a", 1.0), (7, 1, "a", 1.0)]
     log = spark.createDataFrame(rows, "run_id bigint, round int, feature string, importance double")
