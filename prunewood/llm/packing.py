@@ -164,11 +164,11 @@ def _pools(batches: Iterable[pd.DataFrame], encoder: WordEncoder,
         yield ids, texts
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, int], WordEncoder] = {}
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, contexts: tuple[int, ...] = CONTEXTS,
-                   end_id: int = 1) -> DataFrame:
+                   end_id: int = 1, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Cut and pack every document; one row per piece.
 
     ``docs`` has doc_id and text; other columns are ignored. A document's tokens are those of its
@@ -176,17 +176,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, contexts: tuple[int, ..
     one piece: ``start`` counts the document's tokens before it, ``offset`` the sequence's.
     Sequences are as long as a power of two up to the first context, so none needs padding.
     A repeated row is packed as often as it comes; without rows there are no sequences.
-    ``step_id`` groups sequences into training steps of about equal work.
+    ``step_id`` groups sequences into training steps of about equal work. Each Python worker
+    remembers the ids of up to ``cached_words`` words; fewer take less memory and more time.
     """
     if any(c & (c - 1) for c in contexts) or list(contexts) != sorted(contexts, reverse=True):
         raise ValueError("contexts must be powers of two, the longest first")
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if tokenizer_file not in _encoders:  # kept by the worker for its next tasks
-            _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+        known = tokenizer_file, cached_words
+        if known not in _encoders:  # kept by the worker for its next tasks
+            _encoders[known] = WordEncoder(*known)
         sequence_id = step_base = TaskContext.get().partitionId() << 32
-        for ids, texts in _pools(batches, _encoders[tokenizer_file], end):
+        for ids, texts in _pools(batches, _encoders[known], end):
             rows = []
             dealt = pack_pool([len(t) // 4 for t in texts], contexts)
             for step, sequence in dealt:

@@ -24,6 +24,7 @@ MAX_LABELLED = 20_000
 MAX_FEATURES = 4_000
 BEGINNINGS = (4, 5, 6)
 FOLDS = 3
+SLICE_BYTES = 1 << 20  # of text whose features are in memory at a time
 
 _letter = np.zeros(256, bool)
 _letter[[*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1), *range(0x80, 0x100)]] = True
@@ -108,7 +109,7 @@ def best_threshold(chance: np.ndarray, label: np.ndarray) -> float:
 def _count_features(categories: tuple[str, ...]):
     """Documents with each feature, in all and by category, summed over a batch."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             owner, feature = text_features(batch.column("text"))
             order = np.lexsort((owner, feature))
             owner, feature = owner[order], feature[order]
@@ -150,7 +151,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column])
     vocabulary = np.unique(np.array(vocabulary, np.int64).view(np.uint64))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_known(batch.column("text"), vocabulary), pa.list_(pa.int32())),
                  *[batch.column(c) for c in ("doc_id", *names)]], ["known", "doc_id", *names])
@@ -180,7 +181,7 @@ def score_documents(docs: DataFrame, model: ChainModel) -> DataFrame:
     schema = docs.select("*", F.array(F.lit(0.0)).alias("_chances")).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             chances = pa.array(list(model.probabilities(batch.column("text"))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*batch.columns, chances], [*batch.schema.names, "_chances"])
 
