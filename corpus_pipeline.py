@@ -20,6 +20,8 @@ from prunewood.llm.tables import noting_tables, remove, saved, store, with_row_k
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+CACHED_WORDS = 150_000  # other stages' tasks may run in the same Python workers
+
 _left_by_stage: ContextVar[tuple[str, ...]] = ContextVar("left_by_stage", default=())
 
 
@@ -95,7 +97,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @_clearing
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences; one row per piece of a document."""
-    return packing.pack_documents(docs, queries.tokenizer_file())
+    return packing.pack_documents(docs, queries.tokenizer_file(), cached_words=CACHED_WORDS)
 
 
 STAGES = [
