@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from prunewood.operators import (
     elimination, forest as forests, metrics, prep, reports, schema, split, validation, weights,
 )
-from prunewood.plans import forest_search, rfe, sfs
+from prunewood.plans import forest_search, journal, rfe, sfs
 from prunewood.session import TIMESTAMP_FORMAT
 from prunewood.sources import writers
 
@@ -63,6 +63,7 @@ class RfeRun:
     timestamp: str
     table: DataFrame | None = None
     paths: dict[str, str] = field(default_factory=dict)
+    known_rounds: int = 0
 
 
 def rfe_selection_job(
@@ -79,9 +80,14 @@ def rfe_selection_job(
     keys: Sequence[str] = KEYS,
     label: str = LABEL,
     on_round: Callable[[int, rfe.Round], None] | None = None,
+    journal_folder: str | None = None,
 ) -> RfeRun:
     """Choose ``k`` features by recursive elimination; see the module docstring.
 
+    With ``journal_folder`` every finished round is recorded there. A run that stopped and is started
+    again with the same parameters and input then goes on after its last finished round, and ``known_rounds``
+    says how many it took over.
+
     ``work`` is a new folder for this run's intermediate tables. ``table_location``, when
     given, holds the selected table's files (an external table). Returns the final round's
     features with importance and rank (1 = highest, ties by name).
@@ -95,11 +101,18 @@ def rfe_selection_job(
     strings = [c.feature for c in schema.candidates(clean.schema, keys, label) if c.kind == "string"]
     rfe.check_arguments(len(features), k, step)
     prep.require_bins(clean, strings, params.max_bins)
+    make_rounds, known = weighted_rounds(keys, label, features, params), 0
+    if journal_folder:
+        log = journal.Journal(spark, journal_folder, journal.run_identity(clean, keys=keys, label=label, k=k, step=step, params=params))
+        known, fit_rounds = len(log.rounds), make_rounds
+
+        def make_rounds(train: DataFrame, test: DataFrame) -> journal.JournaledRounds:
+            return journal.JournaledRounds(fit_rounds(train, test), log, refit=k if model_folder else 0)
     rounds = eliminate_on_split(
         spark, split.holdout_split(clean, keys, label, params.seed), f"{work.rstrip('/')}/split", keys, label, features,
-        k, step, weighted_rounds(keys, label, features, params), on_round)
+        k, step, make_rounds, on_round)
     final = rounds[-1]
-    result = RfeRun(final_ranking(spark, final), list(final.features), rounds, timestamp)
+    result = RfeRun(final_ranking(spark, final), list(final.features), rounds, timestamp, known_rounds=known)
     if report_folder:
         result.paths["importances"] = writers.write_report_csv(
             importance_report(spark, rounds), report_folder, "rfe", timestamp, "importances")

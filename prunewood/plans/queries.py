@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prunewood.operators import (
-    elimination, forest as forests, forward, metrics, prep, reports, schema, split, validation,
+    elimination, forest as forests, forward, metrics, prep, reports, rolling, schema, split, validation,
     weights,
 )
 from prunewood.plans import jobs, rfe, sfs, targets
@@ -161,6 +161,27 @@ def rfe_selection_job(spark: SparkSession, base: str) -> DataFrame:
     return run.selected
 
 
+def resumed_rounds(spark: SparkSession, base: str) -> DataFrame:
+    """Stop a three-feature elimination run after two rounds, start it again, and list all rounds."""
+    folder = run_dir(spark, "rfe-journal")
+
+    def run(name: str, on_round=None) -> jobs.RfeRun:
+        return jobs.rfe_selection_job(spark, snapshots(spark, base), f"{folder}/{name}", output_table="rfe_selected_resumed",
+                                      report_folder=f"{folder}/reports", table_location=_table_folder(spark), k=3,
+                                      on_round=on_round, journal_folder=f"{folder}/journal")
+
+    def stop_in_third(index: int, record) -> None:
+        if index == 1:
+            raise jobs.StopRun("stopped in round 2")
+
+    try:
+        run("first", stop_in_third)
+    except jobs.StopRun:
+        pass
+    again = run("second")
+    return rfe.rounds_frame(spark, again.rounds, "importance").withColumn("resumed", F.col("round") >= again.known_rounds)
+
+
 def rfe_example_workload(spark: SparkSession, base: str) -> DataFrame:
     """Choose 50 of the 100 candidates of ``wide_snapshots`` with 300 trees a round, all outputs written."""
     report_folder, model_folder = _rfe_folders(spark, f"{base.rstrip('/')}/wide_snapshots")
@@ -507,6 +528,17 @@ def max_bins_check(spark, base):
     return prep.max_bins_check(rows, _candidates(rows, "string"), 128)
 
 
+def rolling_preparation(spark, base):
+    """Fill values and string indexes of every month's twelve-month period, from statistics stored per month."""
+    folder = run_dir(spark, "month-statistics")
+    rows = clean(spark, base).persist()
+    try:
+        rolling.add_months(rows, folder, KEYS, "report_dt", LABEL)
+    finally:
+        rows.unpersist()
+    return rolling.period_preparation(spark, folder)
+
+
 # ---------------------------------------------------------------- logs of runs
 
 def importance_history(spark, base):
@@ -579,9 +611,12 @@ def pick_best(spark, base):
 
 def _statistics(spark, base) -> tuple[dict[str, float], list[str]]:
     rows = clean(spark, base).cache()
-    numbers = rfe.numeric_candidates(rows, KEYS, LABEL)
-    fills = prep.exact_medians(rows, numbers)
-    return rfe.correlation_statistics(rows, numbers, LABEL, fills), numbers
+    try:
+        numbers = rfe.numeric_candidates(rows, KEYS, LABEL)
+        fills = prep.exact_medians(rows, numbers)
+        return rfe.correlation_statistics(rows, numbers, LABEL, fills), numbers
+    finally:
+        rows.unpersist()
 
 
 def rfe_with_statistic(spark, base):

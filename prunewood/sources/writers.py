@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system of a path, the path as it wants it, and the session's JVM."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -23,7 +24,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; empty if the folder does not exist."""
-    fs, hpath, _ = _hadoop_fs(spark, folder)
+    fs, hpath, _ = hadoop_fs(spark, folder)
     if not fs.exists(hpath):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
@@ -93,7 +94,7 @@ def write_report_csv(df: DataFrame, folder: str, kind: str, timestamp: str, repo
     target = f"{folder}/{report_name(kind, timestamp, report)}"
     staging = f"{folder}/.staging-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.csv(staging, header=True, mode="error", emptyValue="", nullValue="")
-    fs, staging_path, jvm = _hadoop_fs(spark, staging)
+    fs, staging_path, jvm = hadoop_fs(spark, staging)
     parts = [st.getPath() for st in fs.listStatus(staging_path)
              if str(st.getPath().getName()).startswith("part-")]
     if len(parts) != 1:
