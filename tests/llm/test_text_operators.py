@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import html
 import math
 import os
 import re
@@ -291,3 +292,35 @@ def test_main_text_of_pages(spark):
     assert found[3]["n_chars"] == len(found[3]["text"])
     assert (found[20]["text"], found[21]["text"], found[22]["text"]) == ("", "", "plain text")
     assert pages.extract_main_text(table.limit(0)).count() == 0
+
+
+ARTICLE = "<h1>Title {0}</h1><p>First part of {0}.</p><p>Second part of {0}.</p>"
+LEGAL = "All rights are reserved by the owner of this site, who takes no blame for anything. " * 5
+
+
+@pytest.mark.parametrize("layout", [
+    '<div class="content has-sidebar">{}</div><div class="sidebar">Seen {{0}} times</div>',
+    '<form action="/"><nav>Home</nav><div class="page">{}</div><input name="q"></form>',
+    '<div class="top"><a href="/">Home</a> <a href="/new">New</a></div><div class="mid">{}</div><div class="btm">Legal line</div>',
+    f'<div class="a">{{}}</div><div class="b">{LEGAL}</div>',
+    '<main class="no-comments">{}</main><section class="comments"><article class="comment"><p>Reader {{0}} says a lot more than that.'
+    '</article></section>',
+])
+def test_the_template_decides_what_is_furniture(spark, layout):
+    page = f"<html><head><title>T</title></head><body>{layout.format(ARTICLE)}</body></html>"
+    rows = [(i, f"https://b.example/{i}", page.format(i)) for i in range(12)]
+    rows += [(20 + i, f"https://copies.example/{i}", page.format("same")) for i in range(5)]  # nothing varies here
+    found = {r["page_id"]: r["text"] for r in
+             pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        assert found[i] == f"Title {i}\n\nFirst part of {i}.\n\nSecond part of {i}."
+    assert all("Title same\n\nFirst part of same." in found[20 + i] for i in range(5))
+
+
+def test_main_text_equals_the_articles_of_stored_pages(spark, data_dir):
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
+    found = {r["page_id"]: r["text"] for r in pages.extract_main_text(table).collect()}
+    for row in table.collect():
+        article = re.search(r"<article>(.*)</article>", row["html"], re.S)[1]
+        plain = html.unescape(re.sub(r"<[^>]*>", " ", article))
+        assert found[row["page_id"]].split() == plain.split()
