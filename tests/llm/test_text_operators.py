@@ -324,3 +324,50 @@ def test_main_text_equals_the_articles_of_stored_pages(spark, data_dir):
         article = re.search(r"<article>(.*)</article>", row["html"], re.S)[1]
         plain = html.unescape(re.sub(r"<[^>]*>", " ", article))
         assert found[row["page_id"]].split() == plain.split()
+
+
+def test_words_move_to_the_class_that_plain_trials_find():
+    random, m = np.random.RandomState(6), language_model
+    words = random.randint(0, 12, 400)                     # a text of twelve words in five classes
+    class_of = np.r_[random.randint(0, 5, 11), -1]         # the last word has none yet
+
+    def table(classes):
+        found = np.zeros((m.BEFORE, m.END + 1))
+        for a, b in zip(words, words[1:]):
+            if classes[b] >= 0 and (classes[a] >= 0):
+                found[classes[a], classes[b]] += 1
+        return found
+
+    def likelihood(classes):
+        found = table(classes)
+        return m.xlogx(found).sum() - m.xlogx(found.sum(0)).sum() - m.xlogx(found.sum(1)).sum()
+
+    contexts = np.zeros((12, m.SELF + 1))
+    for a, b in zip(words, words[1:]):
+        if a == b:
+            contexts[b, m.SELF] += 1
+        else:
+            contexts[b, class_of[a]] += class_of[a] >= 0
+            contexts[a, m.BEFORE + class_of[b]] += class_of[b] >= 0
+    found = m.best_classes(contexts, table(class_of), class_of)
+    for w in range(12):
+        trials = [likelihood(np.r_[class_of[:w], c, class_of[w + 1:]]) for c in range(m.CLASSES)]
+        assert trials[found[w]] == pytest.approx(max(trials))
+
+
+def test_class_model_is_a_distribution_over_words(spark, monkeypatch):
+    """The chances of all words, an unknown one and the end add up to one after any word, joined words included."""
+    monkeypatch.setattr(language_model, "FREQUENT", 40)
+    texts = made_up_texts(80, seed=12)
+    docs = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    model, classes = language_model.fit_class_model(docs)
+    counted = {r["word"]: r for r in classes.collect()}
+    assert 0 < len(model.words) <= 40 < len(counted) == model.types
+    assert sum(r["n"] for r in counted.values()) == model.tokens
+    for before in range(language_model.BEFORE):
+        total = sum((r["n"] + 0.1) * 10 ** model.chances[before, r["class"]] for r in counted.values())
+        assert total + 0.1 * 10 ** model.chances[before, language_model.RARE] == pytest.approx(1)
+    vocabulary = sorted({w for t in texts for w in split(t)}) + ["unheard"]
+    firsts = spark.createDataFrame([(i, w, False) for i, w in enumerate(vocabulary)], "doc_id long, text string, held_out boolean")
+    alone = language_model.score_texts(firsts, model, classes).agg(F.sum(F.pow(F.lit(10.0), "score"))).first()[0]
+    assert 0 < alone < 1  # texts of one word each
