@@ -199,13 +199,33 @@ def test_repeated_passages_go_and_others_stay(spark, odd_docs, no_docs):
     cut = {r["doc_id"]: r for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, extra string")).collect()}
     assert cut[0]["text"] == rows[0][1] and cut[100]["text"] == rows[-3][1] and cut[101]["text"] is None
     for k in range(1, 30):
-        assert cut[k]["_removed"] >= 20 and all(r["first_doc_id"] < k for r in cut[k]["_runs"])
+        assert cut[k]["_removed"] >= 50 and all(r["first_doc_id"] < k for r in cut[k]["_runs"])
         kept = [w for w in cut[k]["text"].split() if w[0] != "p"]
         assert kept == [w for w in rows[k][1].split() if w[0] != "p"]
     assert repeats.without_repeats(odd_docs).count() == odd_docs.count()
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_go_from_end_to_end(spark):
+    random = np.random.RandomState(6)
+
+    def strange(n):  # made-up words that occur once
+        return [f"q{x}" for x in random.randint(0, 1 << 60, n)]
+
+    passages = [strange(51) for _ in range(400)]
+    short = strange(25)
+    rows = [(k, " ".join([*strange(40), *p, *strange(40)])) for k, p in enumerate(passages)]
+    own = [(strange(random.randint(0, 60)), strange(random.randint(0, 60))) for _ in passages]
+    rows += [(1000 + k, " ".join([*a, *p, *b])) for k, (p, (a, b)) in enumerate(zip(passages, own))]
+    rows += [(2000 + k, " ".join([*strange(30), *short, *strange(30)])) for k in range(2)]
+    cut = {r["doc_id"]: r for r in repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(cut[k]["text"] == text for k, text in rows if not 1000 <= k < 2000)
+    left = [len(cut[1000 + k]["text"].split()) - len(a) - len(b) for k, (a, b) in enumerate(own)]
+    assert max(left) < 20 and np.mean(left) < 0.5
+    assert all(set(a + b) <= set(cut[1000 + k]["text"].split()) for k, (a, b) in enumerate(own) if left[k] >= 0)
+    assert sum(n < 0 for n in left) <= 8  # one strange word in 255 looks like its counterpart
+
+
 def test_chunks_resist_an_insertion():
     random = np.random.RandomState(2)
     text = random.randint(1, 1 << 60, 500).astype(np.uint64)
