@@ -76,12 +76,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @_clearing
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the passages that earlier documents have; a text that is nothing else goes.
+    """Texts without the passages that earlier rows have; a text that is nothing else goes.
 
     Rows that share an id, or have none, are documents of their own.
     """
-    rows = with_row_keys(docs).withColumn("doc_id", F.struct("doc_id", "_row")).drop("_row")
-    cut = repeats.without_repeats(rows).withColumn("doc_id", F.col("doc_id.doc_id"))
+    rows = with_row_keys(docs).withColumns({"_id": F.col("doc_id"), "doc_id": F.col("_row")}).drop("_row")
+    cut = repeats.without_repeats(rows).withColumn("doc_id", F.col("_id"))
     emptied = (F.col("_removed") > 0) & (F.trim("text") == "")
     return (cut.filter(~F.coalesce(emptied, F.lit(False)))
             .withColumn("n_chars", F.when(F.col("_removed") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
