@@ -1,6 +1,7 @@
 """Licence notices by a trained paragraph classifier.
 
-A paragraph is a line of a text. Word pairs and single words are the sparse features of one
+A paragraph is a line of a text; lines without an empty one between them are also read together, so
+a notice may be wrapped. Word pairs and single words are the sparse features of one
 logistic regression per licence family. The families' examples are made from known notices, whole,
 shortened and with strange words between; ordinary paragraphs of the corpus and scrambled notices
 are the examples of the unknown class. Scores are calibrated on examples that the model hasn't
@@ -29,7 +30,8 @@ NAMES = {
     "artistic": ("the Artistic License 2.0", "Artistic 2.0"),
     "boost": ("the Boost Software License, Version 1.0", "BSL 1.0"),
     "bsd": ("the BSD 3-Clause License", "the BSD 2-Clause License", "the BSD License", "BSD 3-Clause", "BSD 2-Clause"),
-    "cc": ("CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "cc": ("CC BY 4.0", "CC BY-SA 4.0", "CC BY-NC 4.0", "a Creative Commons Attribution 4.0 International License",
+           "a Creative Commons Attribution-ShareAlike 3.0 Unported License"),
     "cc0": ("CC0 1.0 Universal", "CC0 1.0"),
     "cddl": ("the Common Development and Distribution License, Version 1.0", "CDDL 1.0"),
     "epl": ("the Eclipse Public License, version 2.0", "the Eclipse Public License v. 2.0", "EPL 2.0"),
@@ -60,6 +62,7 @@ SENTENCES = {
 }
 NOTICES = {family: (*(f"{how} {name}" for name in names for how in ("Licensed under", "Released under")),
                     *(f"SPDX License Identifier {name}" for name in names if not name.startswith(("the ", "a "))),
+                    *(name.removeprefix("the ").removeprefix("a ") for name in names if len(name.split()) > 2),  # titles
                     *SENTENCES.get(family, ()))
            for family, names in NAMES.items()}
 UNKNOWN = "unknown"     # notices of no family above
@@ -75,17 +78,23 @@ _alphanumeric[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *rang
 _to_space = np.where(_alphanumeric, np.arange(256), 0x20).astype(np.uint8)
 
 
-def paragraph_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def paragraph_features(texts: pa.Array, wrapped: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Paragraph and hash of each word and word pair; the pairs come first. Then the number of
-    pairs, as an array of one, and the text that each paragraph belongs to."""
+    pairs, as an array of one, and the text that each paragraph belongs to.
+
+    A paragraph has the number of its first line; ``wrapped`` ones go on to the next line without words."""
     data, offsets = utf8(texts)
     bounds = np.union1d(offsets, np.flatnonzero(data == 0x0A) + 1)
     starts, _, words = find_words(_to_space[data], bounds)
     paragraph = np.searchsorted(bounds, starts, "right") - 1
+    text_of = np.searchsorted(offsets, bounds, "right") - 1
+    if wrapped and len(paragraph):
+        first = np.r_[True, (np.diff(paragraph) > 1) | (np.diff(text_of[paragraph]) > 0)]
+        paragraph = paragraph[first][np.cumsum(first) - 1]
     same = paragraph[1:] == paragraph[:-1]
     pairs = mix(words[:-1] * np.uint64(3) + words[1:])[same]
     return (np.concatenate([paragraph[:-1][same], paragraph]), np.concatenate([pairs, words]),
-            np.array([len(pairs)]), np.searchsorted(offsets, bounds, "right") - 1)
+            np.array([len(pairs)]), text_of)
 
 
 @dataclass
@@ -102,9 +111,9 @@ class NoticeModel:
     grants: np.ndarray     # features that say that a licence is given
     licence_words: np.ndarray
 
-    def known(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    def known(self, texts: pa.Array, wrapped: bool = False) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """Paragraphs with at least one known word pair: numbers, their features, their texts."""
-        paragraph, feature, pairs, text_of = paragraph_features(texts)
+        paragraph, feature, pairs, text_of = paragraph_features(texts, wrapped)
         at = np.minimum(np.searchsorted(self.vocabulary, feature), len(self.vocabulary) - 1)
         found = self.vocabulary[at] == feature
         chosen = np.unique(paragraph[:pairs[0]][found[:pairs[0]]])
@@ -202,16 +211,29 @@ def scan_licences(docs: DataFrame, min_chance: float = 0.5) -> DataFrame:
     """
     model = fit_notice_model(docs)
 
+    def notices(rows: list[np.ndarray]) -> list[tuple | None]:
+        return [(float(chance), float(match), model.families[family]) if chance >= min_chance and match >= MATCH else None
+                for family, chance, match in zip(*model.predict(rows))]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found: list[list[tuple]] = [[] for _ in range(len(batch))]
             others = np.zeros(len(batch), np.int64)
-            _, rows, text_of = model.known(batch.column("text"))
+            lines, rows, text_of = model.known(batch.column("text"))
             if rows:
-                for text, row, family, chance, match in zip(text_of, rows, *model.predict(rows)):
-                    if chance >= min_chance and match >= MATCH:
-                        found[text].append((float(chance), float(match), model.families[family]))
-                    elif model.grants_licence(row):
+                named, whole = notices(rows), model.known(batch.column("text"), wrapped=True)
+                # the wrapped paragraph of each line; one with a line that is a notice needs no second look
+                of_line = np.searchsorted(whole[0], lines, "right") - 1
+                settled = np.isin(np.arange(len(whole[0])), of_line[[n is not None for n in named]])
+                open_ = np.flatnonzero(~settled)
+                joined = dict(zip(open_, notices([whole[1][k] for k in open_]))) if len(open_) else {}
+                for k, notice in joined.items():
+                    if notice:
+                        found[whole[2][k]].append(notice)
+                for text, row, notice, k in zip(text_of, rows, named, of_line):
+                    if notice:
+                        found[text].append(notice)
+                    elif not joined.get(k) and model.grants_licence(row):
                         others[text] += 1
             best = [max(f, default=(None, None)) for f in found]
             yield pa.RecordBatch.from_arrays(

@@ -279,6 +279,19 @@ def test_licences_of_other_and_unknown_families(spark):
     assert {list(expected)[r["doc_id"]]: r["families"] for r in licences.scan_licences(table).collect()} == expected
 
 
+def test_licence_titles_and_wrapped_notices(spark):
+    expected = {
+        "Some Program\n\nApache License\nVersion 2.0, January 2004\n\nmore": ["apache"],
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["gpl"],
+        "see below\n\nThe MIT License\n": ["mit"],
+        "BSD-3-Clause": ["bsd"],
+        "This work is licensed under the GNU General\nPublic License, version 3.": ["gpl"],
+        "Licensed under the\n\nLast words of a story": ["unknown"],  # grants a licence without a name
+    }
+    table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {list(expected)[r["doc_id"]]: r["families"] for r in licences.scan_licences(table).collect()} == expected
+
+
 def test_class_model_scores(spark, odd_docs, no_docs):
     docs = odd_docs.dropDuplicates(["doc_id"])
     texts = {r["doc_id"]: [*split(r["text"]), None] for r in docs.collect()}
