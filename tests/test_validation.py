@@ -60,6 +60,19 @@ def test_clean_keys_are_unique(spark, sf001):
     assert clean.filter(~F.col("target").isin(0, 1)).count() == 0
 
 
+def test_clean_rows_take_one_shuffle_and_equal_those_without_reason(spark):
+    df = rows(spark, [
+        (1, JAN, 0, -0.0, "a"), (1, JAN, 0, 0.0, "a"), (2, JAN, 1, math.nan, None), (2, JAN, 1, math.nan, None),
+        (None, JAN, 0, 1.0, "a"), (4, JAN, 2, 1.0, "a"), (5, JAN, None, 1.0, "a"), (6, JAN, 0, 1.0, "a"), (6, JAN, 2, 2.0, "a"),
+        (7, FEB, 1, None, "a"), (7, FEB, 1, 1.0, None), (8, FEB, 1, None, "a")])
+    clean = validation.clean_rows(df, KEYS, "target")
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    tagged = validation.with_reason(df, KEYS, "target").filter("reason is null").drop("reason")
+    assert clean.dtypes == df.dtypes
+    assert sorted(map(str, clean.collect())) == sorted(map(str, tagged.collect()))
+    assert {r.epk_id for r in clean.collect()} == {1, 2, 8}
+
+
 def test_single_class_fails(spark, tmp_path):
     df = rows(spark, [(1, JAN, 0, 1.0, "a"), (2, JAN, 0, 1.0, "a")])
     with pytest.raises(ValueError, match="only class"):
