@@ -39,6 +39,16 @@ def test_tiles_ignore_partitioning_and_differ_by_seed(spark):
     assert a != c
 
 
+def test_tiles_rank_only_the_rows_of_buckets_that_lie_in_two_tiles(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("epk_id"), F.current_date().alias("report_dt"), F.lit(0).alias("target")).cache()
+    tiled = split.with_tiles(rows, KEYS, "target", 5, seed=4)
+    ranked = split.class_rank(rows, KEYS, "target", "tiles:4")
+    assert tiled.join(ranked, KEYS).filter(F.col("tile") != F.floor(F.col("__rank") / 12_000) + 1).count() == 0
+    bucketed = split._bucketed(rows, KEYS, "target", "tiles:4", split.DEFAULT_BUCKETS)
+    assert bucketed.count() == 60_000
+    assert split._cut_rows(bucketed, 5).count() < 200
+
+
 def test_holdout_is_disjoint_and_complete(spark):
     df = frame(spark, 53, 21)
     train, test = split.train_test(df, KEYS, "target", seed=3)
