@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from prunewood.operators import forest as forests, prep
+from prunewood.operators import forest as forests, level_forest, prep
+from prunewood.plans import rfe
 
 PARAMS = forests.ForestParams(num_trees=6, max_depth=4, max_bins=32)
 
@@ -25,3 +26,19 @@ def test_forest_predicts_as_its_stored_model_without_a_number_per_row_and_tree(s
     both = mine.join(model, "id")
     assert both.count() == 1500
     assert both.filter((F.abs(F.col("score") - F.col("s")) > 1e-9) | (F.col("prediction") != F.col("p"))).count() == 0
+
+
+def test_later_rounds_take_over_the_cuts_of_the_first_one(spark, monkeypatch):
+    asked = []
+    found = level_forest.thresholds
+    monkeypatch.setattr(level_forest, "thresholds", lambda *given: asked.append(1) or found(*given))
+    rows = numbered(spark).drop("features").withColumn("sample_weight", F.lit(1.0))
+    rounds = rfe.ForestRounds(rows, rows.filter("id < 300"), ["id"], "target", ["signal", "noise"], PARAMS)
+    try:
+        rounds(["signal", "noise"])
+        later = rounds(["signal"])
+    finally:
+        rounds.release()
+    assert len(asked) == 1
+    assert later.importances == {"signal": 1.0}
+    assert later.metrics["test", "areaUnderROC"] > 0.95
