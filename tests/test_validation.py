@@ -83,3 +83,17 @@ def test_no_clean_row_fails(spark, tmp_path):
     df = rows(spark, [(None, JAN, 0, 1.0, "a"), (2, JAN, 5, 1.0, "a")])
     with pytest.raises(ValueError, match="no clean row"):
         validation.validate_to_tables(df, KEYS, "target", str(tmp_path / "v"))
+
+
+def test_rows_that_differ_only_in_which_value_is_missing_are_no_copies(spark):
+    df = spark.createDataFrame([(1, JAN, 0, None, 5.0), (1, JAN, 0, 5.0, None), (2, JAN, 1, None, -0.0), (2, JAN, 1, None, 0.0)],
+                               "epk_id bigint, report_dt date, target int, x double, y double")
+    assert [tuple(r) for r in validation.clean_rows(df, KEYS, "target").collect()] == [(2, JAN, 1, None, 0.0)]
+
+
+def test_clean_keys_and_labels_need_no_sort_and_no_other_column(spark):
+    df = rows(spark, [(1, JAN, 0, 1.0, "a"), (2, JAN, 1, 2.0, "b")])
+    keys = validation.clean_rows(df, KEYS, "target").select(*KEYS, "target")
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "min(x" not in plan and "min(s" not in plan
+    assert keys.count() == 2
