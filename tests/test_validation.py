@@ -93,7 +93,8 @@ def test_rows_that_differ_only_in_which_value_is_missing_are_no_copies(spark):
 
 def test_clean_keys_and_labels_need_no_sort_and_no_other_column(spark):
     df = rows(spark, [(1, JAN, 0, 1.0, "a"), (2, JAN, 1, 2.0, "b")])
-    keys = validation.clean_rows(df, KEYS, "target").select(*KEYS, "target")
+    keys = validation.clean_rows(df, KEYS, "target", [])
+    assert keys.columns == [*KEYS, "target"]
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "min(x" not in plan and "min(s" not in plan
     assert keys.count() == 2
