@@ -6,6 +6,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from prunewood.operators import metrics
+from prunewood.plans import rfe
 
 HAND = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 1), (0.4, 0), (0.3, 1), (0.2, 0), (0.1, 0)]
 
@@ -82,3 +83,11 @@ def test_running_sums_over_buckets(spark):
         p, n = sums.get(r.g, (0, 0))
         sums[r.g] = expected[r.g, r.score] = p + r.p, n + r.n
     assert got == {k: (*v, sums[k[0]][0]) for k, v in expected.items()}
+
+
+def test_correlations_of_many_features_are_those_of_each(spark):
+    names = [f"x{i}" for i in range(9)]
+    df = spark.range(50).select((F.col("id") % 2).alias("target"), *[((F.col("id") * (i + 3)) % 7 + F.col("id") % 2 * i).cast("double").alias(f"x{i}") for i in range(9)])
+    found = rfe.correlation_statistics(df, names, "target", dict.fromkeys(names, 0.0))
+    assert list(found) == names
+    assert found == {n: round(abs(df.corr(n, "target")), 6) for n in names}

@@ -153,3 +153,11 @@ def test_statistics_come_from_fit_rows_only(spark):
     assert row["x__fill"] in (1.0, 3.0)
     assert row["s__index"] == 1.0
     assert d.year == 2022
+
+
+def test_exact_medians_need_no_quantile_lists_of_whole_columns(spark, monkeypatch):
+    def refused(*_):
+        raise AssertionError("one task merges these lists, which takes longer with every partition")
+    monkeypatch.setattr(prep.F, "percentile_approx", refused)
+    df = spark.range(30_001, numPartitions=40).select((F.col("id") * 7919 % 30_001).cast("double").alias("x"), F.lit(None).cast("double").alias("y"))
+    assert prep.exact_medians(df, ["x", "y"], collect_limit=100) == {"x": 15_000.0, "y": 0.0}
