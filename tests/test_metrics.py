@@ -91,3 +91,18 @@ def test_correlations_of_many_features_are_those_of_each(spark):
     found = rfe.correlation_statistics(df, names, "target", dict.fromkeys(names, 0.0))
     assert list(found) == names
     assert found == {n: round(abs(df.corr(n, "target")), 6) for n in names}
+
+
+def test_a_round_reads_its_scored_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+    df = spark.createDataFrame([("test", t, s, float(s > 0.35)) for s, t in HAND], "set string, target int, score double, prediction double")
+    rounds = rfe.ForestRounds.__new__(rfe.ForestRounds)
+    rounds.label = "target"
+    found = {r.metric: r.value for r in rounds.measure(df.mapInPandas(passed, df.schema))}
+    assert seen.value == len(HAND)
+    assert found == {r.metric: r.value for r in metrics.evaluate(df, ["set"]).collect()}
