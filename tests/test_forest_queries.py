@@ -45,3 +45,12 @@ def test_balanced_forest_query_on_a_sample(spark, sf0001, monkeypatch):
     trees = q.fit_balanced_forest(spark, sf0001).collect()
     assert len(trees) == 100
     assert all(t.depth <= 30 and 1 <= t.nodes <= 2 * 100 // 5 for t in trees)
+
+
+def test_stored_test_rows_need_no_second_cleaning(spark, sf0001, tmp_path):
+    scorer, _, test = q._typed_forest(spark, sf0001, test_path=str(tmp_path / "test"))
+    try:
+        assert "Exchange" not in test._jdf.queryExecution().executedPlan().toString()
+        assert test.count() == scorer.test.count() > 0
+    finally:
+        scorer.release()
